@@ -54,6 +54,8 @@ def assert_same(df, con, sql, tol=0.0):
     for g, w in zip(got, want):
         assert len(g) == len(w)
         for a, b in zip(g, w):
+            if a == b:
+                continue
             if tol and isinstance(a, float) and isinstance(b, (float, int)):
                 assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
             else:
