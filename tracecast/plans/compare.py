@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracecast.operators import summary as SM
 from tracecast.plans.measure import PARSED_CTE
-from tracecast.session import read_table, work_path
+from tracecast.session import read_table, read_trace_lines, work_path
 from tracecast.sources.tables import write_table
 from tracecast.sources.trace import parse_trace_lenient, parse_trace_lines
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.run_summary(parse_trace_lines(read_table(spark, tables_dir, "trace_lines")))
+    return SM.run_summary(parse_trace_lines(read_trace_lines(spark, tables_dir)))
 
 
 def _nominal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.nominal_summary(parse_trace_lenient(read_table(spark, tables_dir, "trace_lines")))
+    return SM.nominal_summary(parse_trace_lenient(read_trace_lines(spark, tables_dir)))
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

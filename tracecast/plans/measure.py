@@ -27,7 +27,7 @@ from tracecast.operators.measure import (
     window_counts,
     with_packet_delays,
 )
-from tracecast.session import join_dimension, read_table, work_path
+from tracecast.session import join_dimension, read_table, read_trace_lines, work_path
 from tracecast.sources.trace import (
     parse_trace_lenient,
     parse_trace_lines,
@@ -37,7 +37,7 @@ from tracecast.sources.trace import (
 
 
 def _trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_trace_lines(read_table(spark, tables_dir, "trace_lines"))
+    return parse_trace_lines(read_trace_lines(spark, tables_dir))
 
 
 def parse_trace_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def parse_trace_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_trace_lenient_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event code and (possibly null) time of every non-comment line with two tokens."""
-    return parse_trace_lenient(read_table(spark, tables_dir, "trace_lines"))
+    return parse_trace_lenient(read_trace_lines(spark, tables_dir))
 
 
 def trace_line_quarantine_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def trace_line_quarantine_job(spark: SparkSession, tables_dir: str, out_dir: str
     run and reason), then returns the stored lines.
     """
     out = out_dir or work_path(spark, "quarantine")
-    q = trace_line_quarantine(read_table(spark, tables_dir, "trace_lines"))
+    q = trace_line_quarantine(read_trace_lines(spark, tables_dir))
     q.write.mode("overwrite").parquet(os.path.join(out, "lines"))
     stored = spark.read.parquet(os.path.join(out, "lines"))
     quarantine_counts(stored).write.mode("overwrite").parquet(os.path.join(out, "counts"))
@@ -156,7 +156,7 @@ def measure_link_windows_job(spark: SparkSession, tables_dir: str, out_dir: str
     malformed lines per run and reason.  Returns the stored windows.
     """
     out = out_dir or work_path(spark, "link_windows")
-    lines = read_table(spark, tables_dir, "trace_lines")
+    lines = read_trace_lines(spark, tables_dir)
     windows = measure_windows(parse_trace_lines(lines), read_table(spark, tables_dir, "sim_runs"))
     store_windows(windows, os.path.join(out, "windows"))
     quarantine_counts(trace_line_quarantine(lines)).write.mode("overwrite").parquet(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracecast.operators import online as ON
-from tracecast.session import read_table
+from tracecast.session import read_table, read_trace_lines
 from tracecast.sources.trace import parse_trace_lenient
 
 
 def trailing_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ON.trailing_metrics(parse_trace_lenient(read_table(spark, tables_dir, "trace_lines")))
+    return ON.trailing_metrics(parse_trace_lenient(read_trace_lines(spark, tables_dir)))
 
 
 def trailing_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows above which a dimension table is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def build_session(master: str = "local[*]", app: str = "tracecast", **conf: str) -> SparkSession:
@@ -35,6 +31,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def read_trace_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw ``trace_lines`` table (``run_id, file_name, line_no, line``)."""
+    return read_table(spark, tables_dir, "trace_lines").select("run_id", "file_name", "line_no", "line")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -59,18 +60,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "tracecast", *parts, uuid.uuid4().hex)
 
 
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: list[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only when it is small.
+def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    """Join a fact table to a small per-key table, letting Spark size the broadcast.
 
-    The size check counts at most ``max_rows + 1`` dimension rows, so it is cheap
-    even on a huge table; beyond the limit the join falls back to a shuffle join
-    that Spark (and AQE) plan as usual.
+    No hint is forced: Spark broadcasts the dimension only when its estimated
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` at planning, and
+    adaptive execution re-checks the real size after the dimension's shuffle
+    and switches to a broadcast join only then.  Past the threshold the join
+    stays a shuffle join, so a dimension that grows with the data never has
+    to fit in memory.  Counting the dimension up front would be another way
+    to check, but it would run the dimension's whole lineage one more time.
     """
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return facts.join(F.broadcast(dim) if small else dim, on=on, how=how)
+    return facts.join(dim, on=on, how=how)

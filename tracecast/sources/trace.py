@@ -46,7 +46,14 @@ TRACE_COLUMNS = [
 
 
 def _tokenised(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_tok", tokens(F.col("line"))).withColumn("_n", F.size("_tok"))
+    """Lines with their token array ``_tok`` and token count ``_n``.
+
+    The tokens come out of a one-row generator.  Filters on them then stay
+    above it, so the tokenising regex runs once per line instead of once per
+    reference after predicate push-down inlines the expression.
+    """
+    once = lines.select("*", F.explode(F.array(tokens(F.col("line")))).alias("_tok"))
+    return once.withColumn("_n", F.size("_tok"))
 
 
 def _reject_reason(min_fields: int = MIN_FIELDS):
