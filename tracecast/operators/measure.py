@@ -24,6 +24,16 @@ DELAY_THRESHOLD_S = 0.08
 SENT, RECEIVED, DROPPED = "sent", "received", "dropped"
 
 
+def unique_lines(rows: DataFrame) -> DataFrame:
+    """One row per trace line ``(file_name, line_no)``; re-shipped copies are identical rows.
+
+    Because copies are identical, operators filter first and de-duplicate
+    after, so only the rows they keep cross the network.  Partial aggregation
+    collapses copies inside each task before the shuffle.
+    """
+    return rows.dropDuplicates(["file_name", "line_no"])
+
+
 def endpoint_events(trace: DataFrame) -> DataFrame:
     """Keep end-to-end events only and name their kind.
 
@@ -82,7 +92,7 @@ def hop_delays(trace: DataFrame) -> DataFrame:
     The key is ``(run_id, src_addr, dst_addr, seq_num)`` and every hop counts,
     so a packet forwarded three times yields three hop delays.
     """
-    hops = trace.where(F.col("event").isin("+", "r"))
+    hops = unique_lines(trace.where(F.col("event").isin("+", "r")))
     enq = _latest_earlier(F.col("event") == "+", ["run_id", "src_addr", "dst_addr", "seq_num"])
     return (
         hops.withColumn("delay_us", F.when(F.col("event") == "r", F.col("t_us") - enq))
@@ -182,7 +192,7 @@ def label_congestion(
 def throughput_series(trace: DataFrame) -> DataFrame:
     """Bytes received per whole second of each run, over all hops; silent seconds are absent."""
     return (
-        trace.where(F.col("event") == "r")
+        unique_lines(trace.where(F.col("event") == "r"))
         .groupBy("run_id", second_of(F.col("t_us")).alias("second"))
         .agg(F.sum("size_bytes").cast("bigint").alias("bytes"))
     )
@@ -190,7 +200,7 @@ def throughput_series(trace: DataFrame) -> DataFrame:
 
 def measure_windows(trace: DataFrame, sim_runs: DataFrame, window_s: int = 1) -> DataFrame:
     """The full measurement: parsed trace and run registry to window metrics."""
-    ends = endpoint_events(trace)
+    ends = unique_lines(endpoint_events(trace))
     counts = window_counts(with_packet_delays(ends), window_s)
     return window_metrics(counts, sim_runs, window_s)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracecast.functions import count_when, ratio, round_ratio, second_of
-from tracecast.operators.measure import hop_delays
+from tracecast.operators.measure import hop_delays, unique_lines
 
 # Assumptions of the count-only report: run length and packet size.
 NOMINAL_DURATION_S = 15
@@ -31,7 +31,8 @@ def run_summary(trace: DataFrame) -> DataFrame:
     then per run); hop delays need their own sorted window per packet key.
     """
     ev = F.col("event")
-    per_second = trace.groupBy("run_id", second_of(F.col("t_us")).alias("_s")).agg(
+    counted = unique_lines(trace.where(ev.isin("+", "r", "d")))
+    per_second = counted.groupBy("run_id", second_of(F.col("t_us")).alias("_s")).agg(
         count_when(ev == "+").alias("_sent"),
         count_when(ev == "r").alias("_recv"),
         count_when(ev == "d").alias("_drop"),
@@ -44,7 +45,7 @@ def run_summary(trace: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("_bytes"),
         F.count_if(F.col("_recv") > 0).alias("_seconds"),
     )
-    delays = hop_delays(trace).groupBy("run_id").agg(
+    delays = hop_delays(counted).groupBy("run_id").agg(
         F.sum("delay_us").alias("_dsum"), F.count(F.lit(1)).alias("_dcount")
     )
     joined = per_run.join(delays, "run_id", "left")
@@ -75,7 +76,7 @@ def nominal_summary(
     Works on the lenient read, so a line with an unreadable time still counts.
     """
     ev = F.col("event")
-    counts = lenient.groupBy("run_id").agg(
+    counts = unique_lines(lenient.where(ev.isin("+", "r", "d"))).groupBy("run_id").agg(
         count_when(ev == "+").alias("sent"),
         count_when(ev == "r").alias("received"),
         count_when(ev == "d").alias("dropped"),

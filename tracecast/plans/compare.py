@@ -14,11 +14,11 @@ from tracecast.sources.trace import parse_trace_lenient, parse_trace_lines
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.run_summary(parse_trace_lines(read_trace_lines(spark, tables_dir)))
+    return SM.run_summary(parse_trace_lines(read_trace_lines(spark, tables_dir), dedupe=False))
 
 
 def _nominal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.nominal_summary(parse_trace_lenient(read_trace_lines(spark, tables_dir)))
+    return SM.nominal_summary(parse_trace_lenient(read_trace_lines(spark, tables_dir), dedupe=False))
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tracecast.operators.measure import (
     measure_windows,
     packet_delays,
     throughput_series,
+    unique_lines,
     window_counts,
     with_packet_delays,
 )
@@ -37,12 +38,13 @@ from tracecast.sources.trace import (
 
 
 def _trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_trace_lines(read_trace_lines(spark, tables_dir))
+    """Parsed events, not yet de-duplicated: each operator filters, then de-duplicates."""
+    return parse_trace_lines(read_trace_lines(spark, tables_dir), dedupe=False)
 
 
 def parse_trace_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed packet events from ``trace_lines``, one row per line."""
-    return _trace(spark, tables_dir)
+    return parse_trace_lines(read_trace_lines(spark, tables_dir))
 
 
 def parse_trace_lenient_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,6 +66,11 @@ def trace_line_quarantine_job(spark: SparkSession, tables_dir: str, out_dir: str
     return stored
 
 
+def skipped_line_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines the strict reader rejects, counted per run and reason: where captures need fixing."""
+    return quarantine_counts(trace_line_quarantine(read_trace_lines(spark, tables_dir)))
+
+
 def normalised_scenario(col: str = "scenario"):
     return F.lower(F.trim(F.col(col)))
 
@@ -75,7 +82,7 @@ def tag_runs_capacity(trace: DataFrame, sim_runs: DataFrame) -> DataFrame:
     registered; a registered 0 stays 0.  Events are counted per run first, so the
     registry join sees one row per run.
     """
-    per_run = trace.groupBy("run_id").agg(F.count(F.lit(1)).alias("event_count"))
+    per_run = unique_lines(trace).groupBy("run_id").agg(F.count(F.lit(1)).alias("event_count"))
     runs = sim_runs.select(
         "run_id",
         F.col("capacity_bps").alias("_cap"),
@@ -96,11 +103,11 @@ def tag_runs_capacity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def endpoint_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return endpoint_events(_trace(spark, tables_dir))
+    return unique_lines(endpoint_events(_trace(spark, tables_dir)))
 
 
 def packet_delays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return packet_delays(endpoint_events(_trace(spark, tables_dir)))
+    return packet_delays(unique_lines(endpoint_events(_trace(spark, tables_dir))))
 
 
 def hop_delays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +115,7 @@ def hop_delays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return window_counts(with_packet_delays(endpoint_events(_trace(spark, tables_dir))))
+    return window_counts(with_packet_delays(unique_lines(endpoint_events(_trace(spark, tables_dir)))))
 
 
 def throughput_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +164,7 @@ def measure_link_windows_job(spark: SparkSession, tables_dir: str, out_dir: str
     """
     out = out_dir or work_path(spark, "link_windows")
     lines = read_trace_lines(spark, tables_dir)
-    windows = measure_windows(parse_trace_lines(lines), read_table(spark, tables_dir, "sim_runs"))
+    windows = measure_windows(parse_trace_lines(lines, dedupe=False), read_table(spark, tables_dir, "sim_runs"))
     store_windows(windows, os.path.join(out, "windows"))
     quarantine_counts(trace_line_quarantine(lines)).write.mode("overwrite").parquet(
         os.path.join(out, "skipped")
@@ -273,6 +280,10 @@ r AS (
 SELECT run_id, file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL
 """
 
+SKIPPED_LINE_COUNTS_SQL = (
+    "WITH q AS (" + TRACE_LINE_QUARANTINE_SQL + ") SELECT run_id, reason, count(*) AS lines FROM q GROUP BY ALL"
+)
+
 TAG_RUNS_CAPACITY_SQL = "WITH " + PARSED_CTE + f""",
 per AS (SELECT run_id, count(*) AS event_count FROM parsed GROUP BY run_id)
 SELECT p.run_id, p.event_count,
