@@ -96,6 +96,24 @@ def test_delay_matches_latest_strictly_earlier_send(spark):
     assert got == [(1_500_000, 500_000), (1_800_000, 300_000)]
 
 
+def test_delay_across_time_slices_and_hot_keys(spark):
+    """One packet key used all run long: matches cross slice boundaries like a single window would."""
+    lines = []
+    for i in range(400):
+        t = i * 0.137
+        lines.append(f"+ {t:.3f} 0 1 cbr 1 - 1 0.0 2.0 0 7")
+        lines.append(f"r {t + 0.05 + (i % 3) * 0.4:.3f} 1 2 cbr 1 - 1 0.0 2.0 0 7")
+    ends = MS.endpoint_events(parse_trace_lines(lines_frame(spark, lines)))
+    got = sorted((r.t_us, r.delay_us) for r in MS.packet_delays(ends).collect())
+    sends = sorted(round(i * 0.137 * 1e6) for i in range(400))
+    want = []
+    for i in range(400):
+        t = round((i * 0.137 + 0.05 + (i % 3) * 0.4) * 1e6)
+        earlier = [s for s in sends if s < t]
+        want.append((t, t - max(earlier)))
+    assert got == sorted(want)
+
+
 def test_run_summary_and_nominal_of_edge_trace(spark):
     summary = SM.run_summary(parse_trace_lines(lines_frame(spark, EDGE_TRACE))).first()
     assert (summary.packets_sent, summary.packets_received, summary.packets_dropped) == (5, 5, 1)

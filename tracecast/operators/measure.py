@@ -54,14 +54,35 @@ def endpoint_events(trace: DataFrame) -> DataFrame:
     )
 
 
-def _latest_earlier(value_when, partition: list[str]):
-    """Latest strictly earlier ``t_us`` among rows where ``value_when`` holds."""
-    w = (
-        Window.partitionBy(*partition)
-        .orderBy("t_us")
-        .rangeBetween(Window.unboundedPreceding, -1)
+# Time slice for the as-of match.  A packet key's events are matched within
+# each slice by a sorted window and across slices through a per-slice maximum,
+# so even a key that recurs through a whole run is spread over many tasks.
+ASOF_SLICE_US = 1_000_000
+
+
+def latest_earlier(rows: DataFrame, key: list[str], is_candidate, slice_us: int = ASOF_SLICE_US):
+    """Add ``_latest``: the largest ``t_us`` strictly before each row among candidate rows of its key.
+
+    The match is split by time slice.  Inside a slice a window sorted by time
+    finds the latest earlier candidate; across slices a small table of the
+    latest candidate per (key, slice) is prefix-maximised over the key's
+    slices and joined back.  Work per window partition is bounded by the
+    events of one key in one slice, and by the number of slices a key spans.
+    Both parts read the rows, so they are materialised once in the shared
+    checkpoint folder instead of being parsed and shuffled twice.
+    """
+    sliced = rows.checkpoint().withColumn("_slice", F.floor(F.col("t_us") / F.lit(slice_us)).cast("bigint")).withColumn(
+        "_cand", F.when(is_candidate, F.col("t_us"))
+    )
+    within = Window.partitionBy(*key, "_slice").orderBy("t_us").rangeBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_in_slice", F.max("_cand").over(within))
+    per_slice = sliced.groupBy(*key, "_slice").agg(F.max("_cand").alias("_slice_max"))
+    before = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_slice.select(*key, "_slice", F.max("_slice_max").over(before).alias("_prior"))
+    joined = local.join(prior, [*key, "_slice"], "left")
+    return joined.withColumn("_latest", F.greatest("_in_slice", "_prior")).drop(
+        "_slice", "_cand", "_in_slice", "_prior"
     )
-    return F.max(F.when(value_when, F.col("t_us"))).over(w)
 
 
 def with_packet_delays(endpoints: DataFrame) -> DataFrame:
@@ -71,10 +92,10 @@ def with_packet_delays(endpoints: DataFrame) -> DataFrame:
     receive with no earlier send keeps a null delay.  Ties in time never match
     (the send must be strictly earlier), so file order does not matter.
     """
-    sent_at = _latest_earlier(F.col("kind") == SENT, ["run_id", "packet_id"])
-    return endpoints.withColumn(
-        "delay_us", F.when(F.col("kind") == RECEIVED, F.col("t_us") - sent_at)
-    )
+    matched = latest_earlier(endpoints, ["run_id", "packet_id"], F.col("kind") == SENT)
+    return matched.withColumn(
+        "delay_us", F.when(F.col("kind") == RECEIVED, F.col("t_us") - F.col("_latest"))
+    ).drop("_latest")
 
 
 def packet_delays(endpoints: DataFrame) -> DataFrame:
@@ -93,9 +114,9 @@ def hop_delays(trace: DataFrame) -> DataFrame:
     so a packet forwarded three times yields three hop delays.
     """
     hops = unique_lines(trace.where(F.col("event").isin("+", "r")))
-    enq = _latest_earlier(F.col("event") == "+", ["run_id", "src_addr", "dst_addr", "seq_num"])
+    matched = latest_earlier(hops, ["run_id", "src_addr", "dst_addr", "seq_num"], F.col("event") == "+")
     return (
-        hops.withColumn("delay_us", F.when(F.col("event") == "r", F.col("t_us") - enq))
+        matched.withColumn("delay_us", F.when(F.col("event") == "r", F.col("t_us") - F.col("_latest")))
         .where(F.col("delay_us").isNotNull())
         .select("file_name", "line_no", "run_id", "t_us", "delay_us")
     )
