@@ -78,22 +78,24 @@ def keep_mixed_runs(labelled: DataFrame) -> DataFrame:
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:
-    """Count and share of each label, plus runs kept and dropped by the mixed-run filter."""
-    counts = labelled.agg(
-        F.count(F.lit(1)).alias("_all"),
-        F.count_if(F.col(LABEL) == 1).alias("_pos"),
-    )
-    runs = mixed_runs(labelled).agg(
-        F.count_if(F.col("kept")).alias("runs_kept"), F.count_if(~F.col("kept")).alias("runs_dropped")
+    """Count and share of each label, plus runs kept and dropped by the mixed-run filter.
+
+    Everything comes from one aggregation over the per-run table of
+    :func:`mixed_runs`, which is far smaller than the windows.
+    """
+    totals = mixed_runs(labelled).agg(
+        F.coalesce(F.sum("windows"), F.lit(0)).cast("bigint").alias("_all"),
+        F.coalesce(F.sum("congested"), F.lit(0)).cast("bigint").alias("_pos"),
+        F.count_if(F.col("kept")).alias("runs_kept"),
+        F.count_if(~F.col("kept")).alias("runs_dropped"),
     )
-    both = counts.crossJoin(runs)  # two single-row aggregates
     classes = F.inline(
         F.array(
             F.struct(F.lit(0).alias(LABEL), (F.col("_all") - F.col("_pos")).alias("windows")),
             F.struct(F.lit(1).alias(LABEL), F.col("_pos").alias("windows")),
         )
     )
-    out = both.select(classes, "_all", "runs_kept", "runs_dropped")
+    out = totals.select(classes, "_all", "runs_kept", "runs_dropped")
     return out.select(
         LABEL,
         "windows",
