@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracecast.functions import count_when, node_of, ratio, round_ratio, second_of
-from tracecast.session import join_dimension
+from tracecast.session import join_dimension, materialize
 
 # Capacity assumed for runs with no registered capacity, in bit/s.
 DEFAULT_CAPACITY_BPS = 500_000
@@ -71,7 +71,7 @@ def latest_earlier(rows: DataFrame, key: list[str], is_candidate, slice_us: int
     Both parts read the rows, so they are materialised once in the shared
     checkpoint folder instead of being parsed and shuffled twice.
     """
-    sliced = rows.checkpoint().withColumn("_slice", F.floor(F.col("t_us") / F.lit(slice_us)).cast("bigint")).withColumn(
+    sliced = materialize(rows, "asof").withColumn("_slice", F.floor(F.col("t_us") / F.lit(slice_us)).cast("bigint")).withColumn(
         "_cand", F.when(is_candidate, F.col("t_us"))
     )
     within = Window.partitionBy(*key, "_slice").orderBy("t_us").rangeBetween(Window.unboundedPreceding, -1)

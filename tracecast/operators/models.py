@@ -38,6 +38,8 @@ FEATURES = [
 SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
+# Executor memory (MB) the tree learners may use for split statistics per pass.
+NODE_STATS_MB = 1024
 
 
 # --- splitting -----------------------------------------------------------------
@@ -67,6 +69,20 @@ def stratified_split(
     ).drop("_h", "_class_n")
 
 
+def spread_for_fit(df: DataFrame) -> DataFrame:
+    """Give an iterative learner at least one partition per core of the cluster.
+
+    MLlib runs one task per partition in every pass, so a small training table
+    stored as one file would train on one core.  Tables that already have
+    enough partitions (any large one) are left as they are, so no shuffle is
+    added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 # --- scaling -------------------------------------------------------------------
 
 
@@ -123,7 +139,10 @@ def forest(seed: int = SEED) -> RandomForestClassifier:
     """100 trees of depth at most 10, sqrt feature sampling.
 
     A node needs at least 5 rows to split; MLlib bounds child sizes instead,
-    and a child of at least 2 rows is its closest match.
+    and a child of at least 2 rows is its closest match.  Each row's node ids
+    are cached on the executors, so deep levels do not ship all 100 trees to
+    every task, and the node statistics budget lets one pass split a whole
+    level of the forest.
     """
     return RandomForestClassifier(
         labelCol=LABEL,
@@ -133,13 +152,23 @@ def forest(seed: int = SEED) -> RandomForestClassifier:
         minInstancesPerNode=2,
         featureSubsetStrategy="sqrt",
         seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=NODE_STATS_MB,
     )
 
 
 def boosted(seed: int = SEED) -> GBTClassifier:
     """Gradient-boosted trees: 100 rounds, depth 6, learning rate 0.1, logistic loss."""
     return GBTClassifier(
-        labelCol=LABEL, featuresCol="features", maxIter=100, maxDepth=6, stepSize=0.1, lossType="logistic", seed=seed
+        labelCol=LABEL,
+        featuresCol="features",
+        maxIter=100,
+        maxDepth=6,
+        stepSize=0.1,
+        lossType="logistic",
+        seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=NODE_STATS_MB,
     )
 
 

@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracecast.session import join_dimension
+from tracecast.session import join_dimension, materialize
 
 # Rows per chunk when evaluating row-offset features.
 CHUNK_ROWS = 4096
@@ -39,7 +39,7 @@ def _range_buckets(df: DataFrame, partition_cols: list[str], order: list[Column]
     )
     # The bucket of a row must be the same in both uses below, so the range
     # split is materialised once in the shared checkpoint folder.
-    return ranged.checkpoint(eager=True)
+    return materialize(ranged, "ordered")
 
 
 def running_totals(

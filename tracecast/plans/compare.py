@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracecast.operators import summary as SM
 from tracecast.plans.measure import PARSED_CTE
-from tracecast.session import read_table, read_trace_lines, work_path
+from tracecast.session import materialize, read_table, read_trace_lines, work_path
 from tracecast.sources.tables import write_table
 from tracecast.sources.trace import parse_trace_lenient, parse_trace_lines
 
@@ -40,7 +40,7 @@ def _compared(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_routing_runs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Graded comparison per requested pair; the seven-metric report is written as headed CSV."""
     out = out_dir or work_path(spark, "comparison")
-    compared = _compared(spark, tables_dir).checkpoint()
+    compared = materialize(_compared(spark, tables_dir), "compared")
     write_table(SM.comparison_report(compared), os.path.join(out, "report"), "csv")
     return compared.select(*SM.COMPARED_COLUMNS)
 

@@ -17,7 +17,7 @@ from tracecast.operators import evaluation as EV
 from tracecast.operators import models as ML
 from tracecast.operators import online as ON
 from tracecast.plans.online import trailing_ticks
-from tracecast.session import read_table, work_path
+from tracecast.session import materialize, read_table, work_path
 from tracecast.sources.tables import read_features, write_table
 
 MODEL_ORDER = ["logistic_regression", "random_forest", "xgboost"]
@@ -29,7 +29,7 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ML.stratified_split(_samples(spark, tables_dir)).checkpoint()
+    return materialize(ML.stratified_split(_samples(spark, tables_dir)), "split")
 
 
 def stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def _test_scores(model, test: DataFrame, name: str) -> DataFrame:
 def _fit_and_grade(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
     """Fit one model on the training part, store it, and grade it on the test part."""
     split = _split(spark, tables_dir)
-    train = split.where("split = 'train'").persist()
+    train = ML.spread_for_fit(split.where("split = 'train'")).persist()
     test = split.where("split = 'test'")
     n_train, n_test = train.count(), test.count()
     stats = ML.scaler_stats(train)
@@ -127,7 +127,7 @@ def _cross_validate(train: DataFrame, stats, names: list[str]) -> list[tuple[str
 def cross_validate_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold stratified accuracy of each classifier on the training part."""
     split = _split(spark, tables_dir)
-    train = split.where("split = 'train'").persist()
+    train = ML.spread_for_fit(split.where("split = 'train'")).persist()
     stats = ML.scaler_stats(train)
     rows = _cross_validate(train, stats, MODEL_ORDER)
     train.unpersist()
@@ -142,7 +142,7 @@ def train_congestion_models_job(spark: SparkSession, tables_dir: str, out_dir: s
     """
     out = out_dir or work_path(spark, "models")
     split = _split(spark, tables_dir)
-    train = split.where("split = 'train'").persist()
+    train = ML.spread_for_fit(split.where("split = 'train'")).persist()
     test = split.where("split = 'test'")
     n_train = train.count()
     stats = ML.scaler_stats(train)
@@ -156,7 +156,7 @@ def train_congestion_models_job(spark: SparkSession, tables_dir: str, out_dir: s
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)
-    board = EV.leaderboard(scored).checkpoint()
+    board = materialize(EV.leaderboard(scored), "leaderboard")
     cv = spark.createDataFrame(_cross_validate(train, stats, MODEL_ORDER), "model string, folds int, cv_mean double, cv_std double")
     train.unpersist()
     table = board.join(cv, "model").select(
@@ -178,7 +178,7 @@ def train_congestion_models_job(spark: SparkSession, tables_dir: str, out_dir: s
 def _forest(spark: SparkSession, tables_dir: str, out_dir: str | None):
     """Fit the forest on the training part of the samples, store it and load it back."""
     split = _split(spark, tables_dir)
-    train = split.where("split = 'train'").persist()
+    train = ML.spread_for_fit(split.where("split = 'train'")).persist()
     stats = ML.scaler_stats(train)
     model = ML.fit_model("random_forest", train, stats)
     path = os.path.join(out_dir or work_path(spark, "models"), "random_forest")
@@ -201,7 +201,7 @@ def online_scores_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     features come from ``trace_lines``.  A run's first tick reports 0.0.
     """
     model = _forest(spark, tables_dir, out_dir)
-    ticks = trailing_ticks(spark, tables_dir).checkpoint()
+    ticks = materialize(trailing_ticks(spark, tables_dir), "ticks")
     feats = ON.online_features(ticks)
     scored = ML.score(model, feats).select("run_id", "tick_us", "score")
     return ON.online_scores(ticks, scored)

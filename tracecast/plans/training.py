@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracecast.operators import features as FT
 from tracecast.plans.measure import WINDOWS_CTE, measured_windows
-from tracecast.session import read_table, work_path
+from tracecast.session import materialize, read_table, work_path
 from tracecast.sources.tables import write_table
 
 
@@ -82,12 +82,12 @@ def kept_after_leakage(screen: DataFrame) -> list[str]:
 
 
 def constant_screen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _table(spark, tables_dir).checkpoint()
+    table = materialize(_table(spark, tables_dir), "training_table")
     return FT.constant_screen(table, kept_after_leakage(FT.leakage_screen(table)))
 
 
 def correlation_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _table(spark, tables_dir).checkpoint()
+    table = materialize(_table(spark, tables_dir), "training_table")
     kept = kept_after_leakage(FT.leakage_screen(table))
     return FT.correlation_matrix(table, [FT.LABEL, *kept])
 
@@ -133,7 +133,7 @@ def build_training_dataset_job(spark: SparkSession, tables_dir: str, out_dir: st
     Returns the table before screening, one row per kept window.
     """
     out = out_dir or work_path(spark, "training")
-    table = _table(spark, tables_dir).checkpoint()
+    table = materialize(_table(spark, tables_dir), "training_table")
     screen_and_store(table, out)
     return table
 
@@ -142,7 +142,7 @@ def trace_to_training_table_job(spark: SparkSession, tables_dir: str, out_dir: s
     """The whole preparation chain from raw traces to the training table."""
     out = out_dir or work_path(spark, "trace_training")
     windows = measured_windows(spark, tables_dir)
-    table = FT.training_table(windows).checkpoint()
+    table = materialize(FT.training_table(windows), "training_table")
     screen_and_store(table, out)
     return table.drop("time_window")
 

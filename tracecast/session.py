@@ -60,6 +60,21 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "tracecast", *parts, uuid.uuid4().hex)
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage where a job reads the same rows more than once.  A
+    Parquet copy is computed in one pass, stored column by column and
+    compressed, and later reads prune the columns they do not use.  An RDD
+    checkpoint would run the plan a second time to write it (unless it is also
+    cached) and store whole rows.  Because the folder is shared, the copy
+    outlives any executor that wrote it.
+    """
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join a fact table to a small per-key table, letting Spark size the broadcast.
 

@@ -45,6 +45,11 @@ TRACE_COLUMNS = [
 ]
 
 
+def unique_raw_lines(trace_lines: DataFrame) -> DataFrame:
+    """One raw row per ``(file_name, line_no)``; re-shipped chunks repeat identical rows."""
+    return trace_lines.dropDuplicates(["file_name", "line_no"])
+
+
 def _tokenised(lines: DataFrame) -> DataFrame:
     """Lines with their token array ``_tok`` and token count ``_n``.
 
@@ -75,10 +80,14 @@ def parse_trace_lines(trace_lines: DataFrame, dedupe: bool = True) -> DataFrame:
     is not a decimal number or whose size is not an integer.  Times become exact
     integer microseconds.  When the 12th token is missing the packet id is
     ``src_addr-dst_addr-seq_num``.  With ``dedupe`` the result keeps one row per
-    ``(file_name, line_no)``; the de-duplication runs after the projection, so
-    only the narrow typed columns are shuffled.
+    ``(file_name, line_no)``.  Copies are identical lines, so they are removed
+    before parsing: the shuffle then carries one text column instead of fifteen
+    typed ones, and the parsing runs after it, spread over all shuffle
+    partitions rather than only over the scan's splits.  Operators that need a
+    few event kinds parse with ``dedupe=False``, filter, and de-duplicate only
+    the rows they keep.
     """
-    t = _tokenised(trace_lines)
+    t = _tokenised(unique_raw_lines(trace_lines) if dedupe else trace_lines)
     tok = F.col("_tok")
     parsed = t.where(_reject_reason().isNull()).select(
         "run_id",
@@ -99,7 +108,7 @@ def parse_trace_lines(trace_lines: DataFrame, dedupe: bool = True) -> DataFrame:
             token(tok, 12), F.concat_ws("-", token(tok, 9), token(tok, 10), token(tok, 11))
         ).alias("packet_id"),
     )
-    return parsed.dropDuplicates(["file_name", "line_no"]) if dedupe else parsed
+    return parsed
 
 
 def parse_trace_lenient(trace_lines: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -107,9 +116,10 @@ def parse_trace_lenient(trace_lines: DataFrame, dedupe: bool = True) -> DataFram
 
     Keeps every line that is not blank, not a comment and has at least two
     tokens.  ``t_us`` is null when the time token is not a decimal number, so such
-    lines still count as events.
+    lines still count as events.  Copies are removed from the raw lines first,
+    as in :func:`parse_trace_lines`.
     """
-    t = _tokenised(trace_lines)
+    t = _tokenised(unique_raw_lines(trace_lines) if dedupe else trace_lines)
     tok = F.col("_tok")
     kept = t.where((F.col("_n") >= 2) & ~token(tok, 1).startswith("#"))
     out = kept.select(
@@ -119,7 +129,7 @@ def parse_trace_lenient(trace_lines: DataFrame, dedupe: bool = True) -> DataFram
         token(tok, 1).alias("event"),
         seconds_to_micros(token(tok, 2)).alias("t_us"),
     )
-    return out.dropDuplicates(["file_name", "line_no"]) if dedupe else out
+    return out
 
 
 def trace_line_quarantine(trace_lines: DataFrame) -> DataFrame:
