@@ -60,7 +60,10 @@ def endpoint_events(trace: DataFrame) -> DataFrame:
 ASOF_SLICE_US = 1_000_000
 
 
-def latest_earlier(rows: DataFrame, key: list[str], is_candidate, slice_us: int = ASOF_SLICE_US):
+LINE_KEY = ["file_name", "line_no"]
+
+
+def latest_earlier(rows: DataFrame, key: list[str], is_candidate, slice_us: int = ASOF_SLICE_US, dedupe: bool = True):
     """Add ``_latest``: the largest ``t_us`` strictly before each row among candidate rows of its key.
 
     The match is split by time slice.  Inside a slice a window sorted by time
@@ -68,15 +71,27 @@ def latest_earlier(rows: DataFrame, key: list[str], is_candidate, slice_us: int
     latest candidate per (key, slice) is prefix-maximised over the key's
     slices and joined back.  Work per window partition is bounded by the
     events of one key in one slice, and by the number of slices a key spans.
-    Both parts read the rows, so they are materialised once in the shared
-    checkpoint folder instead of being parsed and shuffled twice.
+    Both parts read the rows, so they are stored once in the shared
+    checkpoint folder instead of being parsed twice.
+
+    With ``dedupe`` the rows may hold re-shipped copies of a trace line and
+    the result keeps one row per line.  Copies are identical, so they share
+    the key and the slice and land in the same window partition, and a
+    maximum does not change when a value repeats.  The copies are therefore
+    dropped after the window, on rows the window has already partitioned,
+    which needs no shuffle of its own.
     """
-    sliced = materialize(rows, "asof").withColumn("_slice", F.floor(F.col("t_us") / F.lit(slice_us)).cast("bigint")).withColumn(
-        "_cand", F.when(is_candidate, F.col("t_us"))
+    stored = materialize(
+        rows.withColumn("_slice", F.floor(F.col("t_us") / F.lit(slice_us)).cast("bigint")).withColumn(
+            "_cand", F.when(is_candidate, F.col("t_us"))
+        ),
+        "asof",
     )
     within = Window.partitionBy(*key, "_slice").orderBy("t_us").rangeBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_in_slice", F.max("_cand").over(within))
-    per_slice = sliced.groupBy(*key, "_slice").agg(F.max("_cand").alias("_slice_max"))
+    local = stored.withColumn("_in_slice", F.max("_cand").over(within))
+    if dedupe:
+        local = local.dropDuplicates([*key, "_slice", *LINE_KEY])
+    per_slice = stored.groupBy(*key, "_slice").agg(F.max("_cand").alias("_slice_max"))
     before = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_slice.select(*key, "_slice", F.max("_slice_max").over(before).alias("_prior"))
     joined = local.join(prior, [*key, "_slice"], "left")
@@ -85,14 +100,15 @@ def latest_earlier(rows: DataFrame, key: list[str], is_candidate, slice_us: int
     )
 
 
-def with_packet_delays(endpoints: DataFrame) -> DataFrame:
+def with_packet_delays(endpoints: DataFrame, dedupe: bool = True) -> DataFrame:
     """Add ``delay_us`` to received events: time since the latest earlier send of the packet.
 
     A resend replaces an earlier send, a send may serve several receives, and a
     receive with no earlier send keeps a null delay.  Ties in time never match
-    (the send must be strictly earlier), so file order does not matter.
+    (the send must be strictly earlier), so file order does not matter.  With
+    ``dedupe`` the result holds one row per trace line (see :func:`latest_earlier`).
     """
-    matched = latest_earlier(endpoints, ["run_id", "packet_id"], F.col("kind") == SENT)
+    matched = latest_earlier(endpoints, ["run_id", "packet_id"], F.col("kind") == SENT, dedupe=dedupe)
     return matched.withColumn(
         "delay_us", F.when(F.col("kind") == RECEIVED, F.col("t_us") - F.col("_latest"))
     ).drop("_latest")
@@ -107,16 +123,28 @@ def packet_delays(endpoints: DataFrame) -> DataFrame:
     )
 
 
-def hop_delays(trace: DataFrame) -> DataFrame:
-    """Per-hop latency: each ``r`` minus the latest earlier ``+`` of the same packet key.
+HOP_KEY = ["run_id", "src_addr", "dst_addr", "seq_num"]
+
+
+def hop_events(trace: DataFrame, events: tuple[str, ...] = ("+", "r")) -> DataFrame:
+    """``events`` rows, one per trace line, each ``r`` with ``delay_us`` since the latest earlier ``+``.
 
     The key is ``(run_id, src_addr, dst_addr, seq_num)`` and every hop counts,
-    so a packet forwarded three times yields three hop delays.
+    so a packet forwarded three times yields three hop delays.  Other event
+    codes in ``events`` (such as ``d``) ride along with a null delay, so one
+    pass serves both the per-hop counts and the delays.
     """
-    hops = unique_lines(trace.where(F.col("event").isin("+", "r")))
-    matched = latest_earlier(hops, ["run_id", "src_addr", "dst_addr", "seq_num"], F.col("event") == "+")
+    rows = trace.where(F.col("event").isin(*events))
+    matched = latest_earlier(rows, HOP_KEY, F.col("event") == "+")
+    return matched.withColumn(
+        "delay_us", F.when(F.col("event") == "r", F.col("t_us") - F.col("_latest"))
+    ).drop("_latest")
+
+
+def hop_delays(trace: DataFrame) -> DataFrame:
+    """Per-hop latency: each ``r`` minus the latest earlier ``+`` of the same packet key."""
     return (
-        matched.withColumn("delay_us", F.when(F.col("event") == "r", F.col("t_us") - F.col("_latest")))
+        hop_events(trace)
         .where(F.col("delay_us").isNotNull())
         .select("file_name", "line_no", "run_id", "t_us", "delay_us")
     )
@@ -221,8 +249,7 @@ def throughput_series(trace: DataFrame) -> DataFrame:
 
 def measure_windows(trace: DataFrame, sim_runs: DataFrame, window_s: int = 1) -> DataFrame:
     """The full measurement: parsed trace and run registry to window metrics."""
-    ends = unique_lines(endpoint_events(trace))
-    counts = window_counts(with_packet_delays(ends), window_s)
+    counts = window_counts(with_packet_delays(endpoint_events(trace)), window_s)
     return window_metrics(counts, sim_runs, window_s)
 
 
@@ -231,6 +258,7 @@ __all__ = [
     "congestion_flag",
     "endpoint_events",
     "hop_delays",
+    "hop_events",
     "label_congestion",
     "measure_windows",
     "packet_delays",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracecast.functions import count_when, ratio, round_ratio, second_of
-from tracecast.operators.measure import hop_delays, unique_lines
+from tracecast.operators.measure import hop_events, unique_lines
 
 # Assumptions of the count-only report: run length and packet size.
 NOMINAL_DURATION_S = 15
@@ -27,28 +27,29 @@ def run_summary(trace: DataFrame) -> DataFrame:
     """Per run: all-hop counts of ``+``, ``r`` and ``d``, loss and delivery rates,
     mean hop delay in ms and mean Mbit/s over the seconds that received data.
 
-    Counts and per-second bytes come from one aggregation (per run and second,
-    then per run); hop delays need their own sorted window per packet key.
+    One as-of pass over the ``+``, ``r`` and ``d`` lines yields one row per
+    line with the hop delay on each receive; a single aggregation per run and
+    second, then per run, takes every count, byte total and delay sum from it.
     """
     ev = F.col("event")
-    counted = unique_lines(trace.where(ev.isin("+", "r", "d")))
-    per_second = counted.groupBy("run_id", second_of(F.col("t_us")).alias("_s")).agg(
+    events = hop_events(trace, ("+", "r", "d"))
+    per_second = events.groupBy("run_id", second_of(F.col("t_us")).alias("_s")).agg(
         count_when(ev == "+").alias("_sent"),
         count_when(ev == "r").alias("_recv"),
         count_when(ev == "d").alias("_drop"),
         F.sum(F.when(ev == "r", F.col("size_bytes"))).alias("_bytes"),
+        F.sum("delay_us").alias("_dsum_s"),
+        F.count("delay_us").alias("_dcount_s"),
     )
-    per_run = per_second.groupBy("run_id").agg(
+    joined = per_second.groupBy("run_id").agg(
         F.sum("_sent").cast("bigint").alias("packets_sent"),
         F.sum("_recv").cast("bigint").alias("packets_received"),
         F.sum("_drop").cast("bigint").alias("packets_dropped"),
         F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("_bytes"),
         F.count_if(F.col("_recv") > 0).alias("_seconds"),
+        F.sum("_dsum_s").alias("_dsum"),
+        F.sum("_dcount_s").alias("_dcount"),
     )
-    delays = hop_delays(counted).groupBy("run_id").agg(
-        F.sum("delay_us").alias("_dsum"), F.count(F.lit(1)).alias("_dcount")
-    )
-    joined = per_run.join(delays, "run_id", "left")
     sent = F.col("packets_sent")
     return joined.select(
         "run_id",
