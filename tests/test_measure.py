@@ -114,6 +114,37 @@ def test_delay_across_time_slices_and_hot_keys(spark):
     assert got == sorted(want)
 
 
+def test_as_of_drops_line_copies_itself(spark):
+    """Copies of sends, receives and drops reach the as-of match un-deduplicated; each line counts once."""
+    lines = []
+    for i in range(300):
+        t = i * 0.071
+        lines.append(f"+ {t:.3f} 0 1 cbr 1 - 1 0.0 2.0 0 7")
+        lines.append(f"r {t + 0.02 + (i % 4) * 0.3:.3f} 1 2 cbr 1 - 1 0.0 2.0 0 7")
+        if i % 10 == 0:
+            lines.append(f"d {t + 0.01:.3f} 1 2 cbr 1 - 1 0.0 2.0 0 7")
+    clean = lines_frame(spark, lines)
+    # Every third line shipped twice more, as re-shipped chunks are.
+    copies = clean.where("line_no % 3 = 0")
+    shipped = clean.unionByName(copies).unionByName(copies)
+    raw = parse_trace_lines(shipped, dedupe=False)
+    got = sorted((r.line_no, r.t_us, r.delay_us) for r in MS.packet_delays(MS.endpoint_events(raw)).collect())
+    sends = sorted(round(i * 0.071 * 1e6) for i in range(300))
+    want = []
+    for line_no, line in enumerate(lines, start=1):
+        if line.startswith("r "):
+            t = round(float(line.split()[1]) * 1e6)
+            want.append((line_no, t, t - max(s for s in sends if s < t)))
+    assert got == sorted(want)
+    hops = MS.hop_events(raw, ("+", "r", "d"))
+    assert hops.count() == len(lines)
+    assert hops.select("file_name", "line_no").distinct().count() == len(lines)
+    summary = SM.run_summary(raw).first()
+    clean_summary = SM.run_summary(parse_trace_lines(clean, dedupe=False)).first()
+    assert summary == clean_summary
+    assert (summary.packets_sent, summary.packets_received, summary.packets_dropped) == (300, 300, 30)
+
+
 def test_run_summary_and_nominal_of_edge_trace(spark):
     summary = SM.run_summary(parse_trace_lines(lines_frame(spark, EDGE_TRACE))).first()
     assert (summary.packets_sent, summary.packets_received, summary.packets_dropped) == (5, 5, 1)
