@@ -158,7 +158,11 @@ def forest(seed: int = SEED) -> RandomForestClassifier:
 
 
 def boosted(seed: int = SEED) -> GBTClassifier:
-    """Gradient-boosted trees: 100 rounds, depth 6, learning rate 0.1, logistic loss."""
+    """Gradient-boosted trees: 100 rounds, depth 6, learning rate 0.1, logistic loss.
+
+    Unlike the forest, each round grows one shallow tree, so a node-id cache
+    would be rebuilt every round and costs more than it saves.
+    """
     return GBTClassifier(
         labelCol=LABEL,
         featuresCol="features",
@@ -167,8 +171,6 @@ def boosted(seed: int = SEED) -> GBTClassifier:
         stepSize=0.1,
         lossType="logistic",
         seed=seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=NODE_STATS_MB,
     )
 
 

@@ -60,7 +60,7 @@ def _fit_and_grade(spark: SparkSession, tables_dir: str, name: str, out_dir: str
     model = ML.fit_model(name, train, stats, n_rows=n_train)
     out = out_dir or work_path(spark, "models")
     ML.save_model(model, os.path.join(out, name))
-    graded = EV.leaderboard(_test_scores(model, test, name)).first()
+    graded = EV.leaderboard(materialize(_test_scores(model, test, name), "scored")).first()
     train.unpersist()
     return spark.createDataFrame(
         [(n_train, n_test, float(graded["roc_auc"]), float(graded["accuracy"]))],
@@ -103,7 +103,7 @@ def _fold_accuracy(name: str, train: DataFrame, stats, k: int) -> float:
     fit_part = train.where(F.col("fold") != k)
     held = train.where(F.col("fold") == k)
     model = ML.fit_model(name, fit_part, stats)
-    return float(EV.leaderboard(_test_scores(model, held, name)).first()["accuracy"])
+    return float(EV.accuracy(_test_scores(model, held, name)).first()["accuracy"])
 
 
 def _cross_validate(train: DataFrame, stats, names: list[str]) -> list[tuple[str, int, float, float]]:
@@ -156,7 +156,7 @@ def train_congestion_models_job(spark: SparkSession, tables_dir: str, out_dir: s
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)
-    board = materialize(EV.leaderboard(scored), "leaderboard")
+    board = materialize(EV.leaderboard(materialize(scored, "scored")), "leaderboard")
     cv = spark.createDataFrame(_cross_validate(train, stats, MODEL_ORDER), "model string, folds int, cv_mean double, cv_std double")
     train.unpersist()
     table = board.join(cv, "model").select(
