@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracecast.functions import count_when, node_of, ratio, round_ratio, second_of
-from tracecast.session import join_dimension, materialize
+from tracecast.session import join_dimension
 
 # Capacity assumed for runs with no registered capacity, in bit/s.
 DEFAULT_CAPACITY_BPS = 500_000
@@ -71,8 +71,13 @@ def latest_earlier(rows: DataFrame, key: list[str], is_candidate, slice_us: int
     latest candidate per (key, slice) is prefix-maximised over the key's
     slices and joined back.  Work per window partition is bounded by the
     events of one key in one slice, and by the number of slices a key spans.
-    Both parts read the rows, so they are stored once in the shared
-    checkpoint folder instead of being parsed twice.
+
+    The rows are shuffled once, whole, by key and slice for the window, and
+    the join back keeps that big side where it is.  The per-slice maximum is a
+    second, narrow pass over the source: it reads only the key, the time and
+    the candidate flag, and combines them map-side, so its shuffle carries one
+    row per key, slice and task.  Reading the source twice costs less than
+    writing every row to shared storage and reading it back.
 
     With ``dedupe`` the rows may hold re-shipped copies of a trace line and
     the result keeps one row per line.  Copies are identical, so they share
@@ -81,19 +86,20 @@ def latest_earlier(rows: DataFrame, key: list[str], is_candidate, slice_us: int
     dropped after the window, on rows the window has already partitioned,
     which needs no shuffle of its own.
     """
-    stored = materialize(
-        rows.withColumn("_slice", F.floor(F.col("t_us") / F.lit(slice_us)).cast("bigint")).withColumn(
-            "_cand", F.when(is_candidate, F.col("t_us"))
-        ),
-        "asof",
+    sliced = rows.withColumn("_slice", F.floor(F.col("t_us") / F.lit(slice_us)).cast("bigint")).withColumn(
+        "_cand", F.when(is_candidate, F.col("t_us"))
     )
     within = Window.partitionBy(*key, "_slice").orderBy("t_us").rangeBetween(Window.unboundedPreceding, -1)
-    local = stored.withColumn("_in_slice", F.max("_cand").over(within))
+    local = sliced.withColumn("_in_slice", F.max("_cand").over(within))
     if dedupe:
         local = local.dropDuplicates([*key, "_slice", *LINE_KEY])
-    per_slice = stored.groupBy(*key, "_slice").agg(F.max("_cand").alias("_slice_max"))
+    per_slice = sliced.groupBy(*key, "_slice").agg(F.max("_cand").alias("_slice_max"))
     before = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_slice.select(*key, "_slice", F.max("_slice_max").over(before).alias("_prior"))
+    # Most keys live inside one slice and have no earlier slice to carry over;
+    # only keys that cross slices (resends, slice boundaries) are joined back.
+    prior = per_slice.select(*key, "_slice", F.max("_slice_max").over(before).alias("_prior")).where(
+        F.col("_prior").isNotNull()
+    )
     joined = local.join(prior, [*key, "_slice"], "left")
     return joined.withColumn("_latest", F.greatest("_in_slice", "_prior")).drop(
         "_slice", "_cand", "_in_slice", "_prior"
