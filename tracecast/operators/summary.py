@@ -98,6 +98,16 @@ def _gain(new: Column, old: Column) -> Column:
     return F.when(old > 0, (new - old) / old * F.lit(100.0)).otherwise(F.lit(0.0))
 
 
+def paired_run_ids(pairs: DataFrame) -> DataFrame:
+    """Distinct run ids named by a pair that has a candidate: the only runs a comparison reads."""
+    p = pairs.where(F.col("candidate_run_id").isNotNull())
+    return (
+        p.select(F.col("baseline_run_id").alias("run_id"))
+        .unionByName(p.select(F.col("candidate_run_id").alias("run_id")))
+        .distinct()
+    )
+
+
 def _pairs_with(summary: DataFrame, pairs: DataFrame, metrics: list[str]) -> DataFrame:
     """Pairs with a candidate, each side's metrics attached (0 for runs without data)."""
     p = pairs.where(F.col("candidate_run_id").isNotNull()).select("pair_id", "baseline_run_id", "candidate_run_id")

@@ -8,17 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracecast.operators import summary as SM
 from tracecast.plans.measure import PARSED_CTE
-from tracecast.session import materialize, read_table, read_trace_lines, work_path
+from tracecast.session import join_dimension, materialize, read_table, read_trace_lines, work_path
 from tracecast.sources.tables import write_table
 from tracecast.sources.trace import parse_trace_lenient, parse_trace_lines
 
 
-def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.run_summary(parse_trace_lines(read_trace_lines(spark, tables_dir), dedupe=False))
+def _summary(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    lines = read_trace_lines(spark, tables_dir) if lines is None else lines
+    return SM.run_summary(parse_trace_lines(lines, dedupe=False))
 
 
-def _nominal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.nominal_summary(parse_trace_lenient(read_trace_lines(spark, tables_dir), dedupe=False))
+def _nominal(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    lines = read_trace_lines(spark, tables_dir) if lines is None else lines
+    return SM.nominal_summary(parse_trace_lenient(lines, dedupe=False))
+
+
+def _paired_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace lines of the runs some pair compares, cut before any parsing.
+
+    A semi join on the pairs' run ids: the id list is one distinct over the
+    request table, which Spark broadcasts when its size estimate is under the
+    broadcast threshold; past it the join stays a shuffle join.
+    """
+    ids = SM.paired_run_ids(read_table(spark, tables_dir, "run_pairs"))
+    return join_dimension(read_trace_lines(spark, tables_dir), ids, on=["run_id"], how="left_semi")
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +47,8 @@ def scenario_kpi_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _compared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.compare_runs(_summary(spark, tables_dir), read_table(spark, tables_dir, "run_pairs"))
+    summary = _summary(spark, tables_dir, _paired_lines(spark, tables_dir))
+    return SM.compare_runs(summary, read_table(spark, tables_dir, "run_pairs"))
 
 
 def compare_routing_runs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +66,8 @@ def comparison_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFram
 def nominal_comparison_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count-only report per pair, written as headed CSV and returned."""
     out = out_dir or work_path(spark, "nominal_report")
-    report = SM.nominal_report(_nominal(spark, tables_dir), read_table(spark, tables_dir, "run_pairs"))
+    nominal = _nominal(spark, tables_dir, _paired_lines(spark, tables_dir))
+    report = SM.nominal_report(nominal, read_table(spark, tables_dir, "run_pairs"))
     write_table(report, os.path.join(out, "report"), "csv")
     return spark.read.schema(report.schema).option("header", True).csv(os.path.join(out, "report"))
 
