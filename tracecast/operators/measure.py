@@ -2,8 +2,10 @@
 
 The chain is ``endpoint_events -> packet_delays -> window_counts ->
 window_metrics -> label_congestion``.  Delays are a backward as-of match done
-with one sorted window per packet key: the key spreads a run over many tasks,
-so a single huge capture does not land on one executor.
+with one sorted window per packet key and one-second slice: the key spreads a
+run over many tasks, so a single huge capture does not land on one executor.
+The match also drops re-shipped copies of trace lines, on the partitioning its
+window already has, so its input need not be de-duplicated first.
 """
 
 from __future__ import annotations
@@ -27,9 +29,10 @@ SENT, RECEIVED, DROPPED = "sent", "received", "dropped"
 def unique_lines(rows: DataFrame) -> DataFrame:
     """One row per trace line ``(file_name, line_no)``; re-shipped copies are identical rows.
 
-    Because copies are identical, operators filter first and de-duplicate
-    after, so only the rows they keep cross the network.  Partial aggregation
-    collapses copies inside each task before the shuffle.
+    Because copies are identical, count-only operators filter first and
+    de-duplicate after, so only the rows they keep cross the network.  Partial
+    aggregation collapses copies inside each task before the shuffle.  The
+    as-of matches (:func:`latest_earlier`) drop copies themselves.
     """
     return rows.dropDuplicates(["file_name", "line_no"])
 
