@@ -4,8 +4,8 @@ The chain is ``endpoint_events -> packet_delays -> window_counts ->
 window_metrics -> label_congestion``.  Delays are a backward as-of match done
 with one sorted window per packet key and one-second slice: the key spreads a
 run over many tasks, so a single huge capture does not land on one executor.
-The match also drops re-shipped copies of trace lines, on the partitioning its
-window already has, so its input need not be de-duplicated first.
+The match also drops re-shipped copies of trace lines, collapsing them in each
+task before any shuffle, so its input need not be de-duplicated first.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def unique_lines(rows: DataFrame) -> DataFrame:
     Because copies are identical, count-only operators filter first and
     de-duplicate after, so only the rows they keep cross the network.  Partial
     aggregation collapses copies inside each task before the shuffle.  The
-    as-of matches (:func:`latest_earlier`) drop copies themselves.
+    as-of matches (:func:`latest_earlier`) call it themselves.
     """
     return rows.dropDuplicates(["file_name", "line_no"])
 
@@ -75,27 +75,23 @@ def latest_earlier(rows: DataFrame, key: list[str], is_candidate, slice_us: int
     slices and joined back.  Work per window partition is bounded by the
     events of one key in one slice, and by the number of slices a key spans.
 
-    The rows are shuffled once, whole, by key and slice for the window, and
-    the join back keeps that big side where it is.  The per-slice maximum is a
-    second, narrow pass over the source: it reads only the key, the time and
-    the candidate flag, and combines them map-side, so its shuffle carries one
-    row per key, slice and task.  Reading the source twice costs less than
-    writing every row to shared storage and reading it back.
-
     With ``dedupe`` the rows may hold re-shipped copies of a trace line and
-    the result keeps one row per line.  Copies are identical, so they share
-    the key and the slice and land in the same window partition, and a
-    maximum does not change when a value repeats.  The copies are therefore
-    dropped after the window, on rows the window has already partitioned,
-    which needs no shuffle of its own.
+    the result keeps one row per line.  Copies are removed before the window
+    by an aggregation on the line key, whose partial step collapses them in
+    each task before any shuffle: even a line copied so often that it makes up
+    a large share of the input reaches the window as one row.  The per-slice
+    maximum reads the rows as they are, because a maximum does not change
+    when a value repeats; it is a narrow pass (key, time, candidate flag)
+    combined map-side, so its shuffle carries one row per key, slice and
+    task.  Reading the source twice costs less than writing every row to
+    shared storage and reading it back.
     """
     sliced = rows.withColumn("_slice", F.floor(F.col("t_us") / F.lit(slice_us)).cast("bigint")).withColumn(
         "_cand", F.when(is_candidate, F.col("t_us"))
     )
+    events = unique_lines(sliced) if dedupe else sliced
     within = Window.partitionBy(*key, "_slice").orderBy("t_us").rangeBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_in_slice", F.max("_cand").over(within))
-    if dedupe:
-        local = local.dropDuplicates([*key, "_slice", *LINE_KEY])
+    local = events.withColumn("_in_slice", F.max("_cand").over(within))
     per_slice = sliced.groupBy(*key, "_slice").agg(F.max("_cand").alias("_slice_max"))
     before = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Most keys live inside one slice and have no earlier slice to carry over;
