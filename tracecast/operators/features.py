@@ -45,9 +45,19 @@ WINDOW_COLUMNS = [
 ]
 
 
+# A stored window is identified by its run and second: two rows with the same
+# pair are copies of one measurement.
+WINDOW_KEY = ["run_id", "window_idx"]
+
+
 def dedupe_windows(windows: DataFrame) -> DataFrame:
-    """Whole-row distinct.  The run id is part of the row, so equal windows of two runs both stay."""
-    return windows.dropDuplicates()
+    """One row per window; repeated rows are copies, and equal windows of two runs both stay.
+
+    Copies are whole-row equal, so de-duplicating on the window key gives the
+    whole-row distinct.  Keying it lets Spark read and shuffle only the columns
+    a job uses, instead of every column of the table.
+    """
+    return windows.dropDuplicates(WINDOW_KEY)
 
 
 def label_windows(windows: DataFrame, **thresholds: float) -> DataFrame:
