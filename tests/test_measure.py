@@ -192,6 +192,25 @@ def test_baseline_candidate_comparison(spark):
     assert MS.measure_windows(trace, no_runs(spark)).count() == 0
 
 
+def test_comparison_reads_only_paired_runs(spark):
+    """Runs outside every complete pair are cut before parsing and leave the comparison unchanged."""
+    # Made-up pair requests: a repeated pair, and a pair whose candidate is missing.
+    pairs = spark.createDataFrame(
+        [(10, 1, 2), (11, 1, 2), (12, 3, None)], "pair_id bigint, baseline_run_id bigint, candidate_run_id bigint"
+    )
+    assert sorted(r.run_id for r in SM.paired_run_ids(pairs).collect()) == [1, 2]
+    lines = (
+        lines_frame(spark, pair_trace(5, 50), 1, "b/out.tr")
+        .unionByName(lines_frame(spark, pair_trace(20, 30), 2, "c/out.tr"))
+        .unionByName(lines_frame(spark, pair_trace(2, 90), 3, "x/out.tr"))
+    )
+    paired = lines.join(SM.paired_run_ids(pairs), "run_id", "left_semi")
+    full = SM.compare_runs(SM.run_summary(parse_trace_lines(lines)), pairs)
+    cut = SM.compare_runs(SM.run_summary(parse_trace_lines(paired)), pairs)
+    assert sorted(full.collect()) == sorted(cut.collect())
+    assert sorted(r.pair_id for r in cut.collect()) == [10, 11]
+
+
 def test_unregistered_and_zero_capacity(spark):
     trace = parse_trace_lines(lines_frame(spark, EDGE_TRACE))
     zero = spark.createDataFrame([(1, 0)], "run_id bigint, capacity_bps bigint")
