@@ -95,3 +95,11 @@ def test_first_windows_and_spikes(spark):
     assert sorted(r.window_idx for r in first) == list(range(10)) and max(r.rank for r in first) == 10
     spikes = FT.delay_spikes(df).first()
     assert spikes.windows == 13 and spikes.spikes == 1
+
+
+def test_dedupe_keeps_equal_windows_of_different_runs(spark):
+    rows = [window(0, 3, 50), window(0, 3, 50), window(0, 3, 50), window(7, 3, 50), window(0, 4, 50)]
+    got = sorted((r.run_id, r.window_idx) for r in FT.dedupe_windows(spark.createDataFrame(rows, COLUMNS)).collect())
+    assert got == [(0, 3), (0, 4), (7, 3)]
+    whole = spark.createDataFrame(rows, COLUMNS).distinct()
+    assert sorted(FT.dedupe_windows(spark.createDataFrame(rows, COLUMNS)).collect()) == sorted(whole.collect())
