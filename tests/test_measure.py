@@ -227,3 +227,21 @@ def test_half_up_rounding_in_integers(spark):
     df = spark.createDataFrame([(2675, 1000), (125, 1000), (1005, 1000), (1, 3)], "n bigint, d bigint")
     got = [r.x for r in df.select(round_ratio(F.col("n"), F.col("d"), 2).alias("x")).collect()]
     assert got == [2.68, 0.13, 1.01, 0.33]
+
+
+def test_rerunning_a_run_replaces_only_its_windows(spark, tmp_path):
+    from tracecast.plans.measure import read_windows, store_windows
+
+    cols = (
+        "run_id bigint, window_idx bigint, time_window double, packets_sent bigint, packets_received bigint, "
+        "packets_dropped bigint, packet_loss_rate double, avg_delay double, throughput double, link_utilization double"
+    )
+
+    def w(run, idx, sent):
+        return (run, idx, float(idx), sent, sent, 0, 0.0, 0.01, 0.1, 5.0)
+
+    path = str(tmp_path / "windows")
+    store_windows(spark.createDataFrame([w(1, 0, 10), w(1, 1, 10), w(2, 0, 20)], cols), path)
+    store_windows(spark.createDataFrame([w(1, 0, 99)], cols), path)
+    got = sorted((r.run_id, r.window_idx, r.packets_sent) for r in read_windows(spark, path).collect())
+    assert got == [(1, 0, 99), (2, 0, 20)]
