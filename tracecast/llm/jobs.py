@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecast.llm.decontaminate import find_test_passages
 from tracecast.llm.language import identify_languages, train_language_model
+from tracecast.llm.lines import remove_shared_lines
+from tracecast.llm.packing import pack_documents
 from tracecast.llm.quality import STATISTICS, base_failed, choose_threshold, measure_quality, train_quality_model
-from tracecast.session import materialize, read_table
+from tracecast.llm.warc import mark_revisits, read_warc, write_warc
+from tracecast.session import materialize, read_table, work_path
 
 HOLD_OUT_PARTS, HELD_OUT_PART = 4, 2
 TRUSTED_ROWS = 20_000  # labelled documents that the quality model takes as its target, at most
@@ -59,3 +64,46 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     threshold = choose_threshold(known.where(~base_failed()))
     rows = scored.withColumn("base_failed", base_failed())
     return rows.select("doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept"), "score")
+
+
+def document_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 2048.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive every page, read the archives back and say what was found of each page.
+
+    A revisit has no payload of its own: its size and digest are those of the response it refers to.
+    """
+    pages = read_table(spark, tables, "pages").select(F.col("page_id").alias("record_id"), "url", F.encode("html", "UTF-8").alias("payload"))
+    folder = work_path(spark, "archives")
+    write_warc(mark_revisits(pages), folder)
+    number = lambda name: F.regexp_extract(name, r"(\d+)>$", 1).try_cast("bigint")
+    found = read_warc(spark, folder).select(
+        number("record_id").alias("page_id"),
+        F.octet_length("payload").cast("bigint").alias("bytes"),
+        F.sha1("payload").alias("sha1"),
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
+    found = materialize(found, "archived-pages")
+    originals = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("bytes").alias("_bytes"), F.col("sha1").alias("_sha1"))
+    return found.join(originals, "refers_to", "left").select(
+        "page_id",
+        F.coalesce("bytes", "_bytes").alias("payload_bytes"),
+        F.coalesce("sha1", "_sha1").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def documents_without_shared_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text without the lines that many sources share."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "source", "text")
+    return remove_shared_lines(docs, site="source").select("doc_id", "text", "n_removed")
