@@ -11,7 +11,9 @@ from tracecast.llm.decontaminate import find_test_passages
 from tracecast.llm.language import identify_languages, train_language_model
 from tracecast.llm.lines import remove_shared_lines
 from tracecast.llm.packing import pack_documents
+from tracecast.llm.passages import repeated_passages
 from tracecast.llm.quality import STATISTICS, base_failed, choose_threshold, measure_quality, train_quality_model
+from tracecast.llm.similar_texts import similar_groups
 from tracecast.llm.warc import mark_revisits, read_warc, write_warc
 from tracecast.session import materialize, read_table, work_path
 
@@ -107,3 +109,13 @@ def documents_without_shared_lines(spark: SparkSession, tables: str) -> DataFram
     """Every document's text without the lines that many sources share."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "text")
     return remove_shared_lines(docs, site="source").select("doc_id", "text", "n_removed")
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are copies or near copies of each other."""
+    return similar_groups(read_table(spark, tables, "documents").select("doc_id", "text"), "doc_id")
+
+
+def recurring_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Long paragraphs that several documents share, and which occurrences to remove."""
+    return repeated_passages(read_table(spark, tables, "documents").select("doc_id", "text"), "doc_id")
