@@ -9,7 +9,6 @@ compared exactly.  Texts with the same words count as one from the start.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from math import comb
 
 import numpy as np
@@ -26,6 +25,7 @@ HASHES = 120
 RECALL = 0.9999
 TOLERANCE = 1e-4
 STEP = 20
+FIRST_PARTNERS = 3  # pairs that each unconnected text tries first in a bucket; eight times more each time
 
 
 def fewest_matches(threshold: float, n_hashes: int, tolerance: float = TOLERANCE) -> list[int]:
@@ -46,14 +46,14 @@ def fewest_matches(threshold: float, n_hashes: int, tolerance: float = TOLERANCE
     return needed
 
 
-def still_possible(a: np.ndarray, b: np.ndarray, needed: list[int]) -> np.ndarray:
-    """Numbers of the rows of two sketch matrices that are never below the matches they need."""
+def still_possible(a: np.ndarray, b: np.ndarray, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of two sketch matrices that are never below the matches they need, and their matches in the end."""
     left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
     for k, fewest in enumerate(needed):
         part = slice(k * STEP, (k + 1) * STEP)
         matches = matches + (a[left, part] == b[left, part]).sum(axis=1)
         left, matches = left[matches >= fewest], matches[matches >= fewest]
-    return left
+    return left, matches
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -69,17 +69,18 @@ def prune_pairs(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (_matrix(batch.column(c), n_hashes) for c in ("sketch_a", "sketch_b"))
-            left = still_possible(a, b, needed)
+            left, _ = still_possible(a, b, needed)
             yield batch.select(["a", "b"]).take(pa.array(left))
 
     return pairs.join(a, "a").join(b, "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _missed_pairs(texts: DataFrame, roots: DataFrame, threshold: float, n_hashes: int) -> DataFrame:
+def _missed_pairs(texts: DataFrame, roots: DataFrame, threshold: float, n_hashes: int, partners: int) -> DataFrame:
     """Pairs of one bucket that are not connected yet and may reach the threshold.
 
     Only buckets with several components are looked at, and in them only texts outside
-    the largest component are compared with the others.
+    the largest component are compared with the others.  Each gives its ``partners``
+    most promising pairs; ``more`` says that it has others.
     """
     needed = fewest_matches(threshold, n_hashes)
     labelled = texts.join(roots.withColumnRenamed("node", "content"), "content", "left")
@@ -89,19 +90,24 @@ def _missed_pairs(texts: DataFrame, roots: DataFrame, threshold: float, n_hashes
     open_rows = rows.join(mixed, "band").join(texts.select("content", "sketch"), "content")
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("content")
         content, root = (table.column(c).to_numpy() for c in ("content", "root"))
         sketch = _matrix(table.column("sketch"), n_hashes)
-        names, member = np.unique(root, return_inverse=True)
+        member = np.unique(root, return_inverse=True)[1]
         sizes = np.bincount(member)
-        found = []
+        rank = sizes[member] * len(sizes) - member
+        pairs, more = [], []
         for at in np.flatnonzero(member != sizes.argmax()):
-            others = np.flatnonzero((sizes[member] > sizes[member[at]]) | ((sizes[member] == sizes[member[at]]) & (member < member[at])))
-            left = others[still_possible(np.broadcast_to(sketch[at], (len(others), n_hashes)), sketch[others], needed)]
-            found.append(np.stack([np.minimum(content[left], content[at]), np.maximum(content[left], content[at])]))
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.int64)
-        return pa.table({"a": a, "b": b})
+            others = np.flatnonzero(rank > rank[at])
+            left, matches = still_possible(np.broadcast_to(sketch[at], (len(others), n_hashes)), sketch[others], needed)
+            best = others[left[np.argsort(-matches, kind="stable")[:partners]]]
+            pairs.append(np.stack([np.minimum(content[best], content[at]), np.maximum(content[best], content[at])]))
+            more.append(np.full(len(best), len(left) > partners))
+        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
+        return pa.table({"a": a, "b": b, "more": np.concatenate(more) if more else np.zeros(0, dtype=bool)})
 
-    return open_rows.groupBy("band").applyInArrow(compare, "a bigint, b bigint").distinct()
+    found = open_rows.groupBy("band").applyInArrow(compare, "a bigint, b bigint, more boolean")
+    return found.groupBy("a", "b").agg(F.max("more").alias("more"))
 
 
 def link_similar_texts(
@@ -109,33 +115,40 @@ def link_similar_texts(
 ) -> tuple[DataFrame, DataFrame]:
     """Find all texts that are similar to others.
 
-    ``docs`` has a unique, non-null ``key`` column and ``text``.  Returns two tables.  The
-    first has every ``key`` with ``content`` (a number for each sequence of words),
-    ``n_words`` and ``class`` (the smallest ``content`` that a chain of links leads to).
-    The second has the links between different texts: ``a``, ``b``, ``similarity``.
+    ``docs`` has a unique ``key`` column and ``text``.  Returns two tables.  The first has
+    every ``key`` with ``content`` (a number for each sequence of words), ``n_words`` and
+    ``class`` (the smallest ``content`` that a chain of links leads to).  The second has
+    the links between different texts: ``a``, ``b``, ``similarity``.
 
     Inside a bucket every text is first compared with one leader.  Texts that this leaves
-    unconnected are then compared with all others of their buckets, so a large group of
-    near copies costs a number of comparisons in proportion to its size, and yet no two
-    similar texts stay in different classes.  Texts without words are a class each.
+    unconnected are then compared with all others of their buckets, the most promising
+    pairs first, until none is left that might connect two classes.  So a large group of
+    near copies costs links in proportion to its size, and yet no two similar texts stay
+    in different classes.  Texts without words are a class each.
     """
     bands, rows = choose_bands(threshold, recall, n_hashes)
     n_hashes = bands * rows
     signed = materialize(sign_texts(docs.select(key, "text"), bands, rows), "signatures")
     worded = signed.where("n_words > 0")
     texts = materialize(worded.select("content", "bands", "sketch").dropDuplicates(["content"]), "texts")
-    sources = worded.groupBy("content").agg(F.min(key).alias(key))
-
-    def verified(candidates: DataFrame, label: str) -> DataFrame:
-        pairs = materialize(candidates, f"{label}-candidates")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(sources, "content")
-        own = docs.select(key, "text").join(materialize(wanted, f"{label}-wanted"), key).select("content", "text")
-        return materialize(exact_similarity(text_pairs(pairs, own)).where(F.col("similarity") >= threshold), f"{label}-links")
-
-    first = verified(prune_pairs(star_pairs(texts), texts, threshold, n_hashes), "star")
-    second = verified(_missed_pairs(texts, connected_components(first), threshold, n_hashes), "missed")
-    links = reduce(DataFrame.unionByName, [first, second])
-    roots = connected_components(links).select(F.col("node").alias("content"), F.col("root").alias("class"))
+    stars = materialize(star_pairs(texts), "stars")
+    # A sort-merge join by hint: the plan, and with it the disk it needs, is the same at every size.
+    colliding = stars.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    sources = worded.groupBy("content").agg(F.min(key).alias(key)).join(colliding, "content")
+    own = materialize(docs.select(key, "text").join(sources.hint("merge"), key).select("content", "text"), "colliding-texts")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return materialize(exact_similarity(text_pairs(pairs, own)).where(F.col("similarity") >= threshold).distinct(), "links")
+
+    links = verified(prune_pairs(stars, texts, threshold, n_hashes))
+    roots, tested, partners, more = connected_components(links), stars, FIRST_PARTNERS, True
+    while more:
+        missed = materialize(_missed_pairs(texts, roots, threshold, n_hashes, partners), "missed")
+        more = bool(missed.where("more").limit(1).count())
+        fresh = missed.select("a", "b").join(tested, ["a", "b"], "left_anti")
+        links = links.unionByName(verified(fresh))
+        roots, tested, partners = connected_components(links), tested.unionByName(missed.select("a", "b")), partners * 8
+    roots = roots.select(F.col("node").alias("content"), F.col("root").alias("class"))
     found = signed.select(key, "content", "n_words").join(roots, "content", "left")
     return found.withColumn("class", F.coalesce("class", "content")), links
 
