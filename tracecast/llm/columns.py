@@ -17,6 +17,24 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def map_rows(source: DataFrame, kept: list[str], added: dict[str, str], run: Callable[[Iterator[pa.RecordBatch]], Iterator[list[pa.Array]]]) -> DataFrame:
+    """``mapInArrow`` for any column names: ``run`` yields the ``kept`` and ``added`` columns of some rows.
+
+    Columns travel under numbers, because ``mapInArrow`` can't read names with dots.
+    """
+    names = source.columns
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = (pa.RecordBatch.from_arrays(batch.columns, names=names) for batch in batches)
+        for columns in run(named):
+            yield pa.RecordBatch.from_arrays(columns, names=[f"c{i}" for i in range(len(columns))])
+
+    types = {f.name: f.dataType.simpleString() for f in source.schema}
+    kinds = [*[types[c] for c in kept], *added.values()]
+    rows = source.toDF(*[f"c{i}" for i in range(len(names))])
+    return rows.mapInArrow(numbered, ", ".join(f"c{i} {kind}" for i, kind in enumerate(kinds))).toDF(*kept, *added)
+
+
 def add_columns(rows: DataFrame, added: dict[str, str], start: Callable[[], BatchFunction], drop: tuple[str, ...] = ()) -> DataFrame:
     """Add columns (name: type) that a function computes from each batch of rows.
 
@@ -27,11 +45,9 @@ def add_columns(rows: DataFrame, added: dict[str, str], start: Callable[[], Batc
     read = [c for c in rows.columns if c not in added or c in drop]
     kept = [c for c in read if c not in drop]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         function = start()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *function(batch)], names=[*kept, *added])
+            yield [*[batch.column(c) for c in kept], *function(batch)]
 
-    source = rows.select(*[quoted(c) for c in read])
-    fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in source.schema if f.name in kept]
-    return source.mapInArrow(run, ", ".join([*fields, *[f"{name} {kind}" for name, kind in added.items()]]))
+    return map_rows(rows.select(*[quoted(c) for c in read]), kept, added, run)

@@ -76,7 +76,10 @@ class WaveletMatrix:
 
 
 class FmIndex:
-    """Index of ``text``, whose symbols are below ``n_symbols``; phrases never hold the separator 0."""
+    """Index of ``text``, whose symbols are below ``n_symbols`` and whose last one is the separator 0.
+
+    Phrases never hold the separator.
+    """
 
     def __init__(self, text: np.ndarray, n_symbols: int):
         order = suffix_array(text)

@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracecast.llm.columns import add_columns, quoted
+from tracecast.llm.columns import add_columns, map_rows, quoted
 from tracecast.session import materialize
 
 CAPACITY = 2048
@@ -59,7 +59,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     kept = [c for c in docs.columns if c not in (*added, "text", "ids")]
     source = docs.select(*[quoted(c) for c in kept], F.coalesce("text", F.lit("")).alias("text"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         with open(tokenizer_file, encoding="utf-8") as file:
             tokenizer = load_tokenizer(file.read())
         for batch in batches:
@@ -74,10 +74,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
             values = [pa.array(piece, pa.int32()), *[pa.array(x, pa.int64()) for x in (start, length, crc)]]
             values += [pa.array(own, pa.binary())] if with_ids else []
             index = pa.array(at, pa.int64())
-            yield pa.RecordBatch.from_arrays([*[batch.column(c).take(index) for c in kept], *values], names=[*kept, *added])
+            yield [*[batch.column(c).take(index) for c in kept], *values]
 
-    fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in source.schema if f.name in kept]
-    return source.mapInArrow(run, ", ".join([*fields, *[f"{name} {kind}" for name, kind in added.items()]]))
+    return map_rows(source, kept, added, run)
 
 
 @dataclass(frozen=True)
