@@ -103,3 +103,11 @@ def test_dedupe_keeps_equal_windows_of_different_runs(spark):
     assert got == [(0, 3), (0, 4), (7, 3)]
     whole = spark.createDataFrame(rows, COLUMNS).distinct()
     assert sorted(FT.dedupe_windows(spark.createDataFrame(rows, COLUMNS)).collect()) == sorted(whole.collect())
+
+
+def test_correlation_matrix_is_symmetric(spark):
+    from tracecast.operators.features import correlation_matrix
+
+    table = spark.createDataFrame([(0.1, 0.7, 1.0), (0.2, 0.4, 1.0), (0.35, 0.9, 1.0)], "a double, b double, flat double")
+    r = {(x.col_a, x.col_b): x.r for x in correlation_matrix(table, ["a", "b", "flat"]).collect()}
+    assert r["a", "b"] == r["b", "a"] and r["a", "a"] == r["b", "b"] == 1.0 and r["flat", "flat"] != 1.0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracecast.operators import measure as MS
 from tracecast.operators import summary as SM
-from tracecast.sources.trace import parse_trace_lenient, parse_trace_lines, trace_line_quarantine
+from tracecast.sources.trace import parse_trace_lenient, parse_trace_lines, read_trace_text, trace_line_quarantine
 
 # A made-up trace with one example of each edge case: a comment, a dequeue,
 # forwarding at a tied timestamp, a legacy send, a resend without packet id, a
@@ -245,3 +245,22 @@ def test_rerunning_a_run_replaces_only_its_windows(spark, tmp_path):
     store_windows(spark.createDataFrame([w(1, 0, 99)], cols), path)
     got = sorted((r.run_id, r.window_idx, r.packets_sent) for r in read_windows(spark, path).collect())
     assert got == [(1, 0, 99), (2, 0, 20)]
+
+
+def test_text_and_table_traces_measure_alike(spark, tmp_path):
+    lines = ["# header", *[f"+ 0.{i:03d} 1 2 tcp 1000 --- 1 1.0 2.0 {i} {i}" for i in range(50)]]
+    lines += [f"r 0.{i + 100:03d} 1 2 tcp 1000 --- 1 1.0 2.0 {i} {i}" for i in range(50)]
+    folder = tmp_path / "7"
+    folder.mkdir()
+    (folder / "out.tr").write_text("\n".join(lines))
+    text = read_trace_text(spark, str(folder))
+    table = spark.createDataFrame([(7, "f", i, line) for i, line in enumerate(lines)], "run_id long, file_name string, line_no long, line string")
+    for summary, parse in ((SM.run_summary, parse_trace_lines), (SM.nominal_summary, parse_trace_lenient)):
+        found = summary(parse(text, dedupe=False)).collect()
+        assert found == summary(parse(table, dedupe=False)).collect() and found[0][1] == 50
+
+
+def test_runs_with_other_events_only_are_summarised(spark):
+    table = spark.createDataFrame([(3, "f", 1, "- 0.5 1 2 tcp 1000 --- 1 1.0 2.0 1 1")], "run_id long, file_name string, line_no long, line string")
+    assert [tuple(r)[:4] for r in SM.run_summary(parse_trace_lines(table)).collect()] == [(3, 0, 0, 0)]
+    assert [tuple(r)[:4] for r in SM.nominal_summary(parse_trace_lenient(table)).collect()] == [(3, 0, 0, 0)]

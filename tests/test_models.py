@@ -77,3 +77,11 @@ def test_logistic_reaches_the_regularised_optimum(spark, samples):
     grad_w = w + x.T @ g
     grad_b = g.sum()
     assert np.max(np.abs(grad_w)) < 1e-3 and abs(grad_b) < 1e-3
+
+
+def test_training_rows_lie_the_same_however_they_came(spark):
+    from tracecast.operators.models import spread_for_fit
+
+    rows = spark.range(500).withColumnRenamed("id", "sample_id")
+    few, many = (spread_for_fit(rows.repartition(n)).rdd.glom().map(len).collect() for n in (2, 9))
+    assert few == many and len(few) == 16

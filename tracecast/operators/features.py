@@ -243,14 +243,20 @@ def constant_screen(table: DataFrame, features: list[str]) -> DataFrame:
 
 
 def correlation_matrix(table: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson r of every ordered pair of ``columns`` in one aggregation."""
+    """Pearson r of every ordered pair of ``columns`` in one aggregation.
+
+    Each pair is computed once for both orders.  A column's r with itself is exactly 1,
+    unless it has no spread.
+    """
     pairs = [(a, b) for a in columns for b in columns]
-    agg = table.agg(*[pearson(a, b).alias(f"{a}|{b}") for a, b in pairs])
+    once = {(a, b): pearson(a, b) for i, a in enumerate(columns) for b in columns[i:]}
+    own = lambda r: F.when(r.isNotNull() & ~F.isnan(r), F.lit(1.0)).otherwise(r)
+    agg = table.agg(*[(own(r) if a == b else r).alias(f"{a}|{b}") for (a, b), r in once.items()])
     return agg.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"`{a}|{b}`").alias("r"))
+                    F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"`{a}|{b}`" if (a, b) in once else f"`{b}|{a}`").alias("r"))
                     for a, b in pairs
                 ]
             )

@@ -131,15 +131,15 @@ def packet_delays(endpoints: DataFrame) -> DataFrame:
 HOP_KEY = ["run_id", "src_addr", "dst_addr", "seq_num"]
 
 
-def hop_events(trace: DataFrame, events: tuple[str, ...] = ("+", "r")) -> DataFrame:
+def hop_events(trace: DataFrame, events: tuple[str, ...] | None = ("+", "r")) -> DataFrame:
     """``events`` rows, one per trace line, each ``r`` with ``delay_us`` since the latest earlier ``+``.
 
     The key is ``(run_id, src_addr, dst_addr, seq_num)`` and every hop counts,
     so a packet forwarded three times yields three hop delays.  Other event
-    codes in ``events`` (such as ``d``) ride along with a null delay, so one
-    pass serves both the per-hop counts and the delays.
+    codes in ``events`` (such as ``d``; None: all) ride along with a null delay,
+    so one pass serves both the per-hop counts and the delays.
     """
-    rows = trace.where(F.col("event").isin(*events))
+    rows = trace if events is None else trace.where(F.col("event").isin(*events))
     matched = latest_earlier(rows, HOP_KEY, F.col("event") == "+")
     return matched.withColumn(
         "delay_us", F.when(F.col("event") == "r", F.col("t_us") - F.col("_latest"))
@@ -179,7 +179,7 @@ def window_counts(endpoints_with_delays: DataFrame, window_s: int = 1) -> DataFr
 
 def active_windows(counts: DataFrame) -> DataFrame:
     """Drop windows that sent nothing or received no bytes (outages vanish too)."""
-    return counts.where((F.col("sent") > 0) & (F.col("bytes") != 0))
+    return counts.where((F.col("sent") > 0) & (F.col("bytes") > 0))
 
 
 def run_capacities(sim_runs: DataFrame) -> DataFrame:

@@ -40,6 +40,8 @@ TEST_SHARE = 0.2
 FOLDS = 5
 # Executor memory (MB) the tree learners may use for split statistics per pass.
 NODE_STATS_MB = 1024
+# Partitions of a training table; part of what defines a fitted model.
+FIT_PARTITIONS = 16
 
 
 # --- splitting -----------------------------------------------------------------
@@ -69,18 +71,15 @@ def stratified_split(
     ).drop("_h", "_class_n")
 
 
-def spread_for_fit(df: DataFrame) -> DataFrame:
-    """Give an iterative learner at least one partition per core of the cluster.
+def spread_for_fit(df: DataFrame, key: str = "sample_id", partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Deal a training table out by key, always in the same way.
 
-    MLlib runs one task per partition in every pass, so a small training table
-    stored as one file would train on one core.  Tables that already have
-    enough partitions (any large one) are left as they are, so no shuffle is
-    added at scale.
+    MLlib samples and sums partition by partition, so a fitted model depends on how the
+    rows lie.  Hashing ``key`` into a fixed number of partitions, sorted inside, makes the
+    same rows give the same model on any cluster.  Raise ``partitions`` for tables of more
+    than a few million rows, and keep it for models that must be reproduced.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 # --- scaling -------------------------------------------------------------------

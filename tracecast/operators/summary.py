@@ -27,12 +27,12 @@ def run_summary(trace: DataFrame) -> DataFrame:
     """Per run: all-hop counts of ``+``, ``r`` and ``d``, loss and delivery rates,
     mean hop delay in ms and mean Mbit/s over the seconds that received data.
 
-    One as-of pass over the ``+``, ``r`` and ``d`` lines yields one row per
-    line with the hop delay on each receive; a single aggregation per run and
+    One as-of pass over all parsed lines yields one row per line with the hop
+    delay on each receive, so a run without sends, receives and drops has zeros; a single aggregation per run and
     second, then per run, takes every count, byte total and delay sum from it.
     """
     ev = F.col("event")
-    events = hop_events(trace, ("+", "r", "d"))
+    events = hop_events(trace, None)
     per_second = events.groupBy("run_id", second_of(F.col("t_us")).alias("_s")).agg(
         count_when(ev == "+").alias("_sent"),
         count_when(ev == "r").alias("_recv"),
@@ -77,7 +77,7 @@ def nominal_summary(
     Works on the lenient read, so a line with an unreadable time still counts.
     """
     ev = F.col("event")
-    counts = unique_lines(lenient.where(ev.isin("+", "r", "d"))).groupBy("run_id").agg(
+    counts = unique_lines(lenient).groupBy("run_id").agg(
         count_when(ev == "+").alias("sent"),
         count_when(ev == "r").alias("received"),
         count_when(ev == "d").alias("dropped"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tracecast.operators import evaluation as EV
-from tracecast.session import read_table, work_path
+from tracecast.session import materialize, read_table, work_path
 from tracecast.sources.tables import write_table
 
 
@@ -36,11 +36,11 @@ def best_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_scored_models_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Leaderboard per model, written as headed CSV and returned."""
+    """Leaderboard per model, written as headed CSV and returned from a stored copy with its exact names."""
     out = out_dir or work_path(spark, "leaderboard")
-    board = EV.leaderboard(_scored(spark, tables_dir))
+    board = materialize(EV.leaderboard(_scored(spark, tables_dir)), "leaderboard")
     write_table(board, os.path.join(out, "leaderboard"), "csv")
-    return spark.read.schema(board.schema).option("header", True).csv(os.path.join(out, "leaderboard"))
+    return board
 
 
 # --- Reference SQL (DuckDB dialect) ------------------------------------------

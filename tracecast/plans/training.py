@@ -99,9 +99,8 @@ def dataset_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screen_and_store(table: DataFrame, out_dir: str) -> dict:
     """Screen a training table, gate it and write it as headed CSV when the gate allows.
 
-    Writes ``<out>/screens`` (leakage and constant screens), ``<out>/gate`` and,
-    unless the gate fails, ``<out>/dataset`` with the label and the kept
-    features.  Returns the gate status and the kept feature list.
+    Writes ``<out>/screens`` (leakage and constant screens), ``<out>/gate`` and
+    ``<out>/dataset`` with the label and the kept features; if the gate fails, nothing.  Returns the gate status and the kept feature list.
     """
     leak = FT.leakage_screen(table)
     kept = kept_after_leakage(leak)
@@ -110,15 +109,15 @@ def screen_and_store(table: DataFrame, out_dir: str) -> dict:
     final = [f for f in kept if f not in constant]
     gate = FT.dataset_gate(table)
     status = gate.first()["status"]
-    write_table(
-        leak.select("feature", F.lit("leakage").alias("screen"), "dropped").unionByName(
-            const.select("feature", F.lit("constant").alias("screen"), "dropped")
-        ),
-        os.path.join(out_dir, "screens"),
-        "csv",
-    )
-    write_table(gate, os.path.join(out_dir, "gate"), "csv")
     if not status.startswith("fail"):
+        write_table(
+            leak.select("feature", F.lit("leakage").alias("screen"), "dropped").unionByName(
+                const.select("feature", F.lit("constant").alias("screen"), "dropped")
+            ),
+            os.path.join(out_dir, "screens"),
+            "csv",
+        )
+        write_table(gate, os.path.join(out_dir, "gate"), "csv")
         write_table(
             table.select("run_id", "window_idx", "time_window", FT.LABEL, *final),
             os.path.join(out_dir, "dataset"),

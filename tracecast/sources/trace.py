@@ -163,7 +163,8 @@ def read_trace_text(
     The text source splits large files across tasks, so one huge capture is
     still read in parallel.  The run id is taken from each file's path with
     ``run_pattern`` (first group).  The text source exposes no line position, so
-    ``line_no`` is null: parse such frames with ``dedupe=False``.
+    ``line_no`` is a number that no other line of the scan has.  Lines keep their
+    order within a split of a file.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -171,6 +172,6 @@ def read_trace_text(
     return spark.read.text(paths).select(
         F.regexp_extract(path, run_pattern, 1).try_cast("bigint").alias("run_id"),
         path.alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
+        F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
