@@ -47,8 +47,9 @@ def brute_classes(texts):
 def test_bands_reach_their_recall():
     bands, rows = minhash.choose_bands(0.8, 0.999, 60)
     assert (bands, rows) == (15, 4) and 1 - (1 - 0.8**rows) ** bands >= 0.999
-    needed = similar_texts.fewest_matches(0.8, 120)
-    assert needed == sorted(needed) and needed[-1] < 96
+    needed = similar_texts.fewest_matches(0.8)
+    assert needed == sorted(needed) and all(m < 0.8 * n for m, n in zip(needed, similar_texts.STEPS))
+    assert needed[-1] > 0.7 * similar_texts.STEPS[-1]
 
 
 def test_similar_groups_equal_all_pairs(docs):
@@ -60,6 +61,13 @@ def test_similar_groups_equal_all_pairs(docs):
     assert similar_texts.similar_groups(docs([]), "doc_id").count() == 0
 
 
+def test_large_buckets_are_compared_in_blocks(docs, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", 8)
+    texts = dict(enumerate(near_copies(11, n_groups=1, size=60, n_words=80)))
+    found = similar_texts.similar_groups(docs(list(texts.items())), "doc_id").collect()
+    assert {r.doc_id: r.class_id for r in found} == brute_classes(texts)
+
+
 def test_recurring_passages_are_found_and_cut(docs):
     shared = near_copies(5, n_groups=1, size=3, n_words=60)
     rows = [(i, f"own line {i}\n{text}") for i, text in enumerate(shared)] + [(9, "own line 9"), (10, None), (11, "")]

@@ -50,49 +50,71 @@ def content_keys(words: Words, n_texts: int) -> np.ndarray:
     return keys
 
 
+class MinHasher:
+    """The smallest value of each of ``n_values`` hash functions over a text's shingles; ``first`` numbers them."""
+
+    def __init__(self, n_values: int, first: int = 0):
+        seeds = mix(np.arange(2 * first + 1, 2 * (first + n_values) + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+        self.low, self.high = seeds[::2], seeds[1::2]
+
+    def __call__(self, words: Words, n_texts: int) -> np.ndarray:
+        least = np.zeros((n_texts, len(self.low)), dtype=np.uint32)
+        hashes, text = shingles(words, n_texts)
+        if len(hashes):
+            starts = np.flatnonzero(np.diff(text, prepend=-1))
+            low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
+            for i in range(least.shape[1]):
+                least[text[starts], i] = np.minimum.reduceat(low * self.low[i] + high * self.high[i], starts)
+        return mix(least.astype(np.uint64) + np.arange(least.shape[1], dtype=np.uint64) * np.uint64(1 << 32))
+
+
 class Signer:
-    """Computes content keys, band keys and one-byte MinHash values of text columns."""
+    """Computes content keys and band keys of text columns."""
 
     def __init__(self, bands: int, rows: int):
         self.bands, self.rows = bands, rows
-        self.scanner = alphanumeric_scanner()
-        seeds = mix(np.arange(1, 2 * bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-        self.low, self.high = seeds[::2], seeds[1::2]
+        self.scanner, self.hasher = alphanumeric_scanner(), MinHasher(bands * rows)
 
     def __call__(self, batch: pa.RecordBatch) -> list[pa.Array]:
         data, bounds = text_bytes(batch.column("text"))
-        n, k = len(bounds) - 1, self.bands * self.rows
+        n = len(bounds) - 1
         content, n_words = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int32)
-        least = np.zeros((n, k), dtype=np.uint32)
+        keys = np.zeros((n, self.bands), dtype=np.int64)
         for lo, hi in text_runs(bounds):
             words = self.scanner.scan(data, bounds[lo : hi + 1])
             content[lo:hi], n_words[lo:hi] = content_keys(words, hi - lo), np.bincount(words.text, minlength=hi - lo)
-            hashes, text = shingles(words, hi - lo)
-            if not len(hashes):
-                continue
-            starts = np.flatnonzero(np.diff(text, prepend=-1))
-            low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
-            for i in range(k):
-                least[lo + text[starts], i] = np.minimum.reduceat(low * self.low[i] + high * self.high[i], starts)
-        wide = mix(least.astype(np.uint64) + np.arange(k, dtype=np.uint64) * np.uint64(1 << 32))
-        keys = mix(np.add.reduce(wide.reshape(n, self.bands, self.rows), axis=2)).view(np.int64)
-        keys = keys[n_words > 0]
+            values = self.hasher(words, hi - lo).reshape(hi - lo, self.bands, self.rows)
+            keys[lo:hi] = mix(np.add.reduce(values, axis=2)).view(np.int64)
         offsets = np.concatenate([[0], np.cumsum(n_words > 0)]) * self.bands
-        sketch = (wide & np.uint64(255)).astype(np.uint8)
         return [
             pa.array(content.view(np.int64)),
             pa.array(n_words),
-            pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys.ravel())),
-            pa.array([row.tobytes() for row in sketch], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys[n_words > 0].ravel())),
         ]
 
 
 def sign_texts(rows: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """Replace ``text`` by ``content`` (equal for equal word sequences), ``n_words``, ``bands`` and ``sketch``."""
-    added = {"content": "bigint", "n_words": "int", "bands": "array<bigint>", "sketch": "binary"}
+    """Replace ``text`` by ``content`` (equal for equal word sequences), ``n_words`` and ``bands``."""
+    added = {"content": "bigint", "n_words": "int", "bands": "array<bigint>"}
     return add_columns(rows, added, lambda: Signer(bands, band_rows), drop=("text",))
 
 
+def sketch_texts(rows: DataFrame, n_values: int, first: int) -> DataFrame:
+    """Add ``sketch``: one byte of each of ``n_values`` MinHash values, from hash function ``first`` on."""
+
+    def start():
+        scanner, hasher = alphanumeric_scanner(), MinHasher(n_values, first)
+
+        def sketch(batch: pa.RecordBatch) -> list[pa.Array]:
+            data, bounds = text_bytes(batch.column("text"))
+            parts = [hasher(scanner.scan(data, bounds[lo : hi + 1]), hi - lo) for lo, hi in text_runs(bounds)]
+            return [pa.array([row.tobytes() for part in parts for row in (part & np.uint64(255)).astype(np.uint8)], pa.binary())]
+
+        return sketch
+
+    return add_columns(rows, {"sketch": "binary"}, start)
+
+
 def _own_sets(column: pa.Array, scanner) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text as (key, text number); a key stands for shingle and text number."""
     keys, texts = [], []

@@ -17,19 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecast.llm.components import connected_components
-from tracecast.llm.minhash import choose_bands, exact_similarity, sign_texts, star_pairs, text_pairs
+from tracecast.llm.minhash import choose_bands, exact_similarity, sign_texts, sketch_texts, star_pairs, text_pairs
 from tracecast.session import materialize
 
 THRESHOLD = 0.8
 HASHES = 120
 RECALL = 0.9999
 TOLERANCE = 1e-4
-STEP = 20
+STEPS = (30, 60, 120, 240, 480)  # MinHash values compared when a pair's chances are judged
 FIRST_PARTNERS = 3  # pairs that each unconnected text tries first in a bucket; eight times more each time
+BLOCK_TEXTS = 8192  # texts of a bucket that one task compares with as many others
 
 
-def fewest_matches(threshold: float, n_hashes: int, tolerance: float = TOLERANCE) -> list[int]:
-    """Equal MinHash values a pair needs after ``STEP``, ``2 * STEP`` ... comparisons to stay in.
+def fewest_matches(threshold: float, tolerance: float = TOLERANCE) -> list[int]:
+    """Equal MinHash values that a pair needs after each of ``STEPS`` comparisons to stay in.
 
     With a uniform prior on the share of equal values, the posterior probability of at
     least ``p`` after ``m`` of ``n`` is that of at most ``m`` successes in ``n + 1`` trials
@@ -37,7 +38,7 @@ def fewest_matches(threshold: float, n_hashes: int, tolerance: float = TOLERANCE
     """
     p = threshold + (1 - threshold) / 256
     needed = []
-    for n in range(STEP, n_hashes + 1, STEP):
+    for n in STEPS:
         chance, m = 0.0, -1
         while chance < tolerance:
             m += 1
@@ -49,64 +50,69 @@ def fewest_matches(threshold: float, n_hashes: int, tolerance: float = TOLERANCE
 def still_possible(a: np.ndarray, b: np.ndarray, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Rows of two sketch matrices that are never below the matches they need, and their matches in the end."""
     left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
-    for k, fewest in enumerate(needed):
-        part = slice(k * STEP, (k + 1) * STEP)
-        matches = matches + (a[left, part] == b[left, part]).sum(axis=1)
+    for start, stop, fewest in zip((0, *STEPS), STEPS, needed):
+        matches = matches + (a[left, start:stop] == b[left, start:stop]).sum(axis=1)
         left, matches = left[matches >= fewest], matches[matches >= fewest]
     return left, matches
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, width)
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, STEPS[-1])
 
 
-def prune_pairs(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD, n_hashes: int = HASHES) -> DataFrame:
+def prune_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Drop pairs that are unlikely to reach the threshold by their MinHash values."""
-    needed = fewest_matches(threshold, n_hashes)
-    a = texts.select(F.col("content").alias("a"), F.col("sketch").alias("sketch_a"))
-    b = texts.select(F.col("content").alias("b"), F.col("sketch").alias("sketch_b"))
+    needed = fewest_matches(threshold)
+    a = sketches.select(F.col("content").alias("a"), F.col("sketch").alias("sketch_a"))
+    b = sketches.select(F.col("content").alias("b"), F.col("sketch").alias("sketch_b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (_matrix(batch.column(c), n_hashes) for c in ("sketch_a", "sketch_b"))
-            left, _ = still_possible(a, b, needed)
+            left, _ = still_possible(_matrix(batch.column("sketch_a")), _matrix(batch.column("sketch_b")), needed)
             yield batch.select(["a", "b"]).take(pa.array(left))
 
     return pairs.join(a, "a").join(b, "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _missed_pairs(texts: DataFrame, roots: DataFrame, threshold: float, n_hashes: int, partners: int) -> DataFrame:
+def _missed_pairs(texts: DataFrame, sketches: DataFrame, roots: DataFrame, threshold: float, partners: int) -> DataFrame:
     """Pairs of one bucket that are not connected yet and may reach the threshold.
 
     Only buckets with several components are looked at, and in them only texts outside
     the largest component are compared with the others.  Each gives its ``partners``
-    most promising pairs; ``more`` says that it has others.
+    most promising pairs; ``more`` says that it has others.  The texts of a large bucket
+    are dealt into blocks, and each task compares two blocks.
     """
-    needed = fewest_matches(threshold, n_hashes)
+    needed = fewest_matches(threshold)
     labelled = texts.join(roots.withColumnRenamed("node", "content"), "content", "left")
-    labelled = labelled.withColumn("root", F.coalesce("root", "content"))
-    rows = labelled.select("content", "root", F.explode("bands").alias("band"))
-    mixed = rows.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high").select("band")
-    open_rows = rows.join(mixed, "band").join(texts.select("content", "sketch"), "content")
+    rows = labelled.select("content", F.coalesce("root", "content").alias("root"), F.explode("bands").alias("band"))
+    buckets = rows.groupBy("band", "root").count().groupBy("band").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"),
+        F.count("*").alias("_roots"),
+        F.ceil(F.sum("count") / BLOCK_TEXTS).cast("int").alias("_blocks"),
+    )
+    mixed = rows.join(buckets.where("_roots > 1").drop("_roots"), "band").withColumn("block", F.expr("pmod(hash(content), _blocks)"))
+    others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    dealt = mixed.withColumn("_other", others).select(
+        "content", "root", "band", "block", (F.col("root") == F.col("main")).alias("main"),
+        F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"),
+    )
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("content")
-        content, root = (table.column(c).to_numpy() for c in ("content", "root"))
-        sketch = _matrix(table.column("sketch"), n_hashes)
-        member = np.unique(root, return_inverse=True)[1]
-        sizes = np.bincount(member)
-        rank = sizes[member] * len(sizes) - member
+        content, root, block = (table.column(c).to_numpy() for c in ("content", "root", "block"))
+        main, sketch = table.column("main").to_numpy(), _matrix(table.column("sketch"))
+        two_blocks = table.column("low")[0] != table.column("high")[0]
         pairs, more = [], []
-        for at in np.flatnonzero(member != sizes.argmax()):
-            others = np.flatnonzero(rank > rank[at])
-            left, matches = still_possible(np.broadcast_to(sketch[at], (len(others), n_hashes)), sketch[others], needed)
+        for at in np.flatnonzero(~main):
+            others = np.flatnonzero((main | (root > root[at])) & ((block != block[at]) | (not two_blocks)))
+            left, matches = still_possible(np.broadcast_to(sketch[at], (len(others), sketch.shape[1])), sketch[others], needed)
             best = others[left[np.argsort(-matches, kind="stable")[:partners]]]
             pairs.append(np.stack([np.minimum(content[best], content[at]), np.maximum(content[best], content[at])]))
             more.append(np.full(len(best), len(left) > partners))
         a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
         return pa.table({"a": a, "b": b, "more": np.concatenate(more) if more else np.zeros(0, dtype=bool)})
 
-    found = open_rows.groupBy("band").applyInArrow(compare, "a bigint, b bigint, more boolean")
+    found = dealt.join(sketches, "content").groupBy("band", "low", "high").applyInArrow(compare, "a bigint, b bigint, more boolean")
     return found.groupBy("a", "b").agg(F.max("more").alias("more"))
 
 
@@ -127,23 +133,24 @@ def link_similar_texts(
     in different classes.  Texts without words are a class each.
     """
     bands, rows = choose_bands(threshold, recall, n_hashes)
-    n_hashes = bands * rows
     signed = materialize(sign_texts(docs.select(key, "text"), bands, rows), "signatures")
     worded = signed.where("n_words > 0")
-    texts = materialize(worded.select("content", "bands", "sketch").dropDuplicates(["content"]), "texts")
+    texts = materialize(worded.select("content", "bands").dropDuplicates(["content"]), "texts")
     stars = materialize(star_pairs(texts), "stars")
     # A sort-merge join by hint: the plan, and with it the disk it needs, is the same at every size.
     colliding = stars.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     sources = worded.groupBy("content").agg(F.min(key).alias(key)).join(colliding, "content")
     own = materialize(docs.select(key, "text").join(sources.hint("merge"), key).select("content", "text"), "colliding-texts")
+    # Hash functions beyond those of the bands: values that made a pair collide would overrate it.
+    sketches = materialize(sketch_texts(own, STEPS[-1], bands * rows).select("content", "sketch"), "sketches")
 
     def verified(pairs: DataFrame) -> DataFrame:
         return materialize(exact_similarity(text_pairs(pairs, own)).where(F.col("similarity") >= threshold).distinct(), "links")
 
-    links = verified(prune_pairs(stars, texts, threshold, n_hashes))
+    links = verified(prune_pairs(stars, sketches, threshold))
     roots, tested, partners, more = connected_components(links), stars, FIRST_PARTNERS, True
     while more:
-        missed = materialize(_missed_pairs(texts, roots, threshold, n_hashes, partners), "missed")
+        missed = materialize(_missed_pairs(texts, sketches, roots, threshold, partners), "missed")
         more = bool(missed.where("more").limit(1).count())
         fresh = missed.select("a", "b").join(tested, ["a", "b"], "left_anti")
         links = links.unionByName(verified(fresh))
