@@ -13,6 +13,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ HASHES = 120
 RECALL = 0.9999
 TOLERANCE = 1e-4
 STEPS = (30, 60, 120, 240, 480)  # MinHash values compared when a pair's chances are judged
-FIRST_PARTNERS = 3  # pairs that each unconnected text tries first in a bucket; eight times more each time
+FIRST_PARTNERS = 3  # pairs that each unconnected text tries first in a bucket
+PARTNER_GROWTH = 32  # times more pairs in each further round, until none is left
 BLOCK_TEXTS = 8192  # texts of a bucket that one task compares with as many others
 
 
@@ -57,6 +59,7 @@ def still_possible(a: np.ndarray, b: np.ndarray, needed: list[int]) -> tuple[np.
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
+    """The sketches of a column, a row each."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, STEPS[-1])
 
 
@@ -79,8 +82,9 @@ def _missed_pairs(texts: DataFrame, sketches: DataFrame, roots: DataFrame, thres
 
     Only buckets with several components are looked at, and in them only texts outside
     the largest component are compared with the others.  Each gives its ``partners``
-    most promising pairs; ``more`` says that it has others.  The texts of a large bucket
-    are dealt into blocks, and each task compares two blocks.
+    most promising pairs; ``more`` says that it has others.  A pair that shares several
+    buckets belongs to the first of them.  The texts of a large bucket are dealt into
+    blocks, and each task compares two blocks.
     """
     needed = fewest_matches(threshold)
     labelled = texts.join(roots.withColumnRenamed("node", "content"), "content", "left")
@@ -101,11 +105,15 @@ def _missed_pairs(texts: DataFrame, sketches: DataFrame, roots: DataFrame, thres
         table = table.sort_by("content")
         content, root, block = (table.column(c).to_numpy() for c in ("content", "root", "block"))
         main, sketch = table.column("main").to_numpy(), _matrix(table.column("sketch"))
+        bands = pc.list_flatten(table.column("bands")).to_numpy().reshape(len(table), -1)
+        place = int(np.flatnonzero(bands[0] == table.column("band")[0].as_py())[0])
         two_blocks = table.column("low")[0] != table.column("high")[0]
         pairs, more = [], []
         for at in np.flatnonzero(~main):
             others = np.flatnonzero((main | (root > root[at])) & ((block != block[at]) | (not two_blocks)))
             left, matches = still_possible(np.broadcast_to(sketch[at], (len(others), sketch.shape[1])), sketch[others], needed)
+            here = ~(bands[others[left], :place] == bands[at, :place]).any(axis=1)
+            left, matches = left[here], matches[here]
             best = others[left[np.argsort(-matches, kind="stable")[:partners]]]
             pairs.append(np.stack([np.minimum(content[best], content[at]), np.maximum(content[best], content[at])]))
             more.append(np.full(len(best), len(left) > partners))
@@ -142,7 +150,8 @@ def link_similar_texts(
     sources = worded.groupBy("content").agg(F.min(key).alias(key)).join(colliding, "content")
     own = materialize(docs.select(key, "text").join(sources.hint("merge"), key).select("content", "text"), "colliding-texts")
     # Hash functions beyond those of the bands: values that made a pair collide would overrate it.
-    sketches = materialize(sketch_texts(own, STEPS[-1], bands * rows).select("content", "sketch"), "sketches")
+    sketched = sketch_texts(own, STEPS[-1], bands * rows).select("content", "sketch")
+    sketches = materialize(sketched.join(texts, "content"), "sketches")
 
     def verified(pairs: DataFrame) -> DataFrame:
         return materialize(exact_similarity(text_pairs(pairs, own)).where(F.col("similarity") >= threshold).distinct(), "links")
@@ -153,8 +162,11 @@ def link_similar_texts(
         missed = materialize(_missed_pairs(texts, sketches, roots, threshold, partners), "missed")
         more = bool(missed.where("more").limit(1).count())
         fresh = missed.select("a", "b").join(tested, ["a", "b"], "left_anti")
-        links = links.unionByName(verified(fresh))
-        roots, tested, partners = connected_components(links), tested.unionByName(missed.select("a", "b")), partners * 8
+        found = verified(fresh)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = connected_components(roots.toDF("a", "b").union(found.select("a", "b")))
+        tested, partners = tested.unionByName(missed.select("a", "b")), partners * PARTNER_GROWTH
     roots = roots.select(F.col("node").alias("content"), F.col("root").alias("class"))
     found = signed.select(key, "content", "n_words").join(roots, "content", "left")
     return found.withColumn("class", F.coalesce("class", "content")), links
