@@ -194,3 +194,31 @@ def link_policy(scores: DataFrame, threshold: float = POLICY_THRESHOLD) -> DataF
         F.when(high, F.lit(POLICY_DELAY_HIGH_MS)).otherwise(F.lit(POLICY_DELAY_LOW_MS)).cast("int").alias("delay_ms"),
         F.lit(POLICY_BANDWIDTH_MBPS).alias("bandwidth_mbps"),
     )
+
+
+def audit_alarms(scores: DataFrame, seconds: DataFrame, threshold: float = LATCH_THRESHOLD) -> DataFrame:
+    """How each run's live scores compare with the congestion that followed.
+
+    A tick predicts the next whole second; a score above ``threshold`` is an alarm.
+    ``seconds`` has ``run_id``, ``window_idx`` and ``congestion`` (0 or 1).  Runs
+    without a measured predicted second have no row.  ``lead_us`` is how long before
+    the first congested second after the run's first tick the first alarm came.
+    """
+    ticks = scores.select("run_id", "tick_us", (F.col("score") > threshold).alias("alarm")).distinct()
+    runs = ticks.groupBy("run_id").agg(
+        F.min("tick_us").alias("_first"), F.min(F.when(F.col("alarm"), F.col("tick_us"))).alias("fired_tick_us")
+    )
+    predicted = ticks.withColumn("window_idx", F.floor(F.col("tick_us") / 1_000_000) + 1)
+    congested, starts = F.col("congestion") == 1, F.col("window_idx") * 1_000_000
+    joined = seconds.select("run_id", "window_idx", "congestion").join(runs, "run_id")
+    audited = joined.join(predicted, ["run_id", "window_idx"], "left").groupBy("run_id").agg(
+        F.count("tick_us").alias("_ticks"),
+        F.count_if(F.col("alarm") & congested).alias("hits"),
+        F.count_if(F.col("alarm") & ~congested).alias("false_alarms"),
+        F.count_if(~F.col("alarm") & congested).alias("misses"),
+        F.count_if(~F.col("alarm") & ~congested).alias("quiet"),
+        F.min("fired_tick_us").alias("fired_tick_us"),
+        F.min(F.when(congested & (starts > F.col("_first")), starts)).alias("onset_us"),
+    )
+    lead = (F.col("onset_us") - F.col("fired_tick_us")).alias("lead_us")
+    return audited.where("_ticks > 0").drop("_ticks").select("*", lead)

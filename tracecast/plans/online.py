@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracecast.operators import online as ON
+from tracecast.plans import measure
 from tracecast.session import read_table, read_trace_lines
 from tracecast.sources.trace import parse_trace_lenient
 
@@ -29,6 +30,11 @@ def apply_link_policy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ON.link_policy(read_table(spark, tables_dir, "tick_scores"))
 
 
+def audit_live_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits, false alarms, misses and warning time of the live scores, per run."""
+    return ON.audit_alarms(read_table(spark, tables_dir, "tick_scores"), measure.congested_seconds_job(spark, tables_dir))
+
+
 # --- Reference SQL (DuckDB dialect) ------------------------------------------
 
 TICKS_CTE = r"""
@@ -89,3 +95,23 @@ SELECT DISTINCT run_id, tick_us, score,
        CASE WHEN score > 0.5 THEN 50 ELSE 20 END AS delay_ms,
        CAST(2.0 AS DOUBLE) AS bandwidth_mbps
 FROM tick_scores"""
+
+AUDIT_LIVE_PREDICTIONS_SQL = f"""
+WITH seconds AS ({measure.CONGESTED_SECONDS_SQL}),
+ticks AS (SELECT DISTINCT run_id, tick_us, score, CAST(floor(tick_us / 1000000.0) AS BIGINT) + 1 AS window_idx FROM tick_scores),
+judged AS (
+  SELECT run_id, count(*) FILTER (WHERE score > 0.4 AND congestion = 1) AS hits,
+         count(*) FILTER (WHERE score > 0.4 AND congestion = 0) AS false_alarms,
+         count(*) FILTER (WHERE score <= 0.4 AND congestion = 1) AS misses,
+         count(*) FILTER (WHERE score <= 0.4 AND congestion = 0) AS quiet
+  FROM ticks JOIN seconds USING (run_id, window_idx) GROUP BY run_id
+),
+marks AS (
+  SELECT run_id,
+         (SELECT min(tick_us) FROM ticks t WHERE t.run_id = j.run_id AND score > 0.4) AS fired_tick_us,
+         (SELECT min(s.window_idx) * 1000000 FROM seconds s WHERE s.run_id = j.run_id AND congestion = 1
+            AND s.window_idx * 1000000 > (SELECT min(tick_us) FROM ticks t WHERE t.run_id = s.run_id)) AS onset_us
+  FROM judged j
+)
+SELECT run_id, hits, false_alarms, misses, quiet, fired_tick_us, onset_us, onset_us - fired_tick_us AS lead_us
+FROM judged JOIN marks USING (run_id)"""
