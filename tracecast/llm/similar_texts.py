@@ -177,7 +177,9 @@ def similar_groups(docs: DataFrame, key: str, threshold: float = THRESHOLD) -> D
 
     ``class_id`` is the smallest key among the documents that are connected by
     similarities of ``threshold`` or more; ``n_copies`` counts the other documents with
-    the same words, ``n_links`` the verified links of this text to different ones.
+    the same words, ``n_links`` the verified links of this text to different ones.  Two
+    texts that others connect already may not be compared, so in a large group ``n_links``
+    can be less than the number of similar texts.
     """
     found, links = link_similar_texts(docs, key, threshold)
     found = materialize(found, "classes")
