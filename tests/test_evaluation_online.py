@@ -103,3 +103,20 @@ def test_latch_and_link_policy(spark):
     assert [(r.fired_tick_us, r.score, r.primary_cost, r.send_interval_s) for r in fired] == [(2_400_000, 0.41, 50, 0.006)]
     policy = {r.tick_us: r.delay_ms for r in ON.link_policy(df).collect()}
     assert policy == {2_000_000: 20, 2_200_000: 20, 2_400_000: 20, 2_600_000: 20, 2_800_000: 50, 3_000_000: 20}
+
+
+def test_audit_counts_alarms_against_the_next_second(spark):
+    scores = [(1, 2_000_000, 0.9), (1, 2_000_000, 0.9), (1, 3_200_000, 0.4), (1, 4_000_000, 0.5), (1, 9_000_000, 0.9), (2, 2_000_000, 0.9)]
+    seconds = [(1, 1, 1), (1, 3, 0), (1, 4, 1), (1, 5, 1), (3, 3, 1)]
+    audit = ON.audit_alarms(
+        spark.createDataFrame(scores, "run_id long, tick_us long, score double"),
+        spark.createDataFrame(seconds, "run_id long, window_idx long, congestion int"),
+    )
+    assert [tuple(r) for r in audit.collect()] == [(1, 1, 1, 1, 0, 2_000_000, 4_000_000, 2_000_000)]
+
+
+def test_windows_without_rows_read_back_empty(spark, tmp_path):
+    from tracecast.plans import measure
+
+    measure.store_windows(spark.createDataFrame([], measure.WINDOW_SCHEMA), str(tmp_path / "windows"))
+    assert measure.read_windows(spark, str(tmp_path / "windows")).count() == 0

@@ -222,7 +222,7 @@ def test_unregistered_and_zero_capacity(spark):
 
 
 def test_half_up_rounding_in_integers(spark):
-    from tracecast.functions import round_ratio
+    from tracecast.functions.expr import round_ratio
 
     df = spark.createDataFrame([(2675, 1000), (125, 1000), (1005, 1000), (1, 3)], "n bigint, d bigint")
     got = [r.x for r in df.select(round_ratio(F.col("n"), F.col("d"), 2).alias("x")).collect()]

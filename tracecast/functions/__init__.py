@@ -1,27 +0,0 @@
-"""Reusable column expressions: tokenising, exact time parsing, guarded ratios and rounding."""
-
-from tracecast.functions.expr import (
-    count_when,
-    is_decimal,
-    is_integer,
-    node_of,
-    ratio,
-    round_ratio,
-    second_of,
-    seconds_to_micros,
-    token,
-    tokens,
-)
-
-__all__ = [
-    "count_when",
-    "is_decimal",
-    "is_integer",
-    "node_of",
-    "ratio",
-    "round_ratio",
-    "second_of",
-    "seconds_to_micros",
-    "token",
-    "tokens",
-]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracecast.functions import count_when, node_of, ratio, round_ratio, second_of
+from tracecast.functions.expr import count_when, node_of, ratio, round_ratio, second_of
 from tracecast.session import join_dimension
 
 # Capacity assumed for runs with no registered capacity, in bit/s.

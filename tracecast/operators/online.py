@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracecast.functions import count_when
+from tracecast.functions.expr import count_when
 
 TICK_EVERY_US = 200_000
 TICK_WIDTH_US = 500_000

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracecast.functions import count_when, ratio, round_ratio, second_of
+from tracecast.functions.expr import count_when, ratio, round_ratio, second_of
 from tracecast.operators.measure import hop_events, unique_lines
 
 # Assumptions of the count-only report: run length and packet size.

@@ -139,20 +139,14 @@ def store_windows(windows: DataFrame, path: str) -> None:
     )
 
 
+WINDOW_SCHEMA = """run_id bigint, window_idx bigint, time_window double, packets_sent bigint, packets_received bigint,
+packets_dropped bigint, packet_loss_rate double, avg_delay double, throughput double, link_utilization double"""
+
+
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
-    w = spark.read.parquet(path)
-    return w.select(
-        F.col("run_id").cast("bigint"),
-        "window_idx",
-        "time_window",
-        "packets_sent",
-        "packets_received",
-        "packets_dropped",
-        "packet_loss_rate",
-        "avg_delay",
-        "throughput",
-        "link_utilization",
-    )
+    """The stored windows; a table in which no run had an active window has no rows."""
+    stored = spark.read.schema(WINDOW_SCHEMA).parquet(path)
+    return stored.select("run_id", *[c for c in stored.columns if c != "run_id"])
 
 
 def measure_link_windows_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
