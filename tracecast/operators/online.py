@@ -222,3 +222,31 @@ def audit_alarms(scores: DataFrame, seconds: DataFrame, threshold: float = LATCH
     )
     lead = (F.col("onset_us") - F.col("fired_tick_us")).alias("lead_us")
     return audited.where("_ticks > 0").drop("_ticks").select("*", lead)
+
+
+def feature_drift(live: DataFrame, training: DataFrame) -> DataFrame:
+    """How far each online feature has moved from the rows its model was trained on.
+
+    ``shift`` is the difference of the means in standard deviations of the training
+    values (in plain units if those are all equal); ``outside_share`` is the share of
+    live rows beyond the smallest or largest training value, at six decimals.  Without
+    live rows all but ``train_mean`` is null.
+    """
+
+    def long_form(rows: DataFrame) -> DataFrame:
+        return rows.select(*ONLINE_FEATURES).unpivot([], ONLINE_FEATURES, "feature", "value")
+
+    known = long_form(training).groupBy("feature").agg(
+        F.avg("value").alias("train_mean"),
+        F.when(F.min("value") == F.max("value"), 1.0).otherwise(F.stddev_pop("value")).alias("_spread"),
+        F.round(F.min("value"), 6).alias("_low"),
+        F.round(F.max("value"), 6).alias("_high"),
+    )
+    value = F.round("value", 6)
+    outside = ((value < F.col("_low")) | (value > F.col("_high"))).cast("double")
+    return (
+        known.join(long_form(live), "feature", "left")
+        .groupBy("feature", "train_mean", "_spread")
+        .agg(F.avg("value").alias("live_mean"), F.avg(outside).alias("outside_share"))
+        .select("feature", "train_mean", "live_mean", ((F.col("live_mean") - F.col("train_mean")) / F.col("_spread")).alias("shift"), "outside_share")
+    )

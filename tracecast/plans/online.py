@@ -35,6 +35,11 @@ def audit_live_predictions_job(spark: SparkSession, tables_dir: str) -> DataFram
     return ON.audit_alarms(read_table(spark, tables_dir, "tick_scores"), measure.congested_seconds_job(spark, tables_dir))
 
 
+def feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the live predictor is fed, compared with the labelled rows its model learned from."""
+    return ON.feature_drift(online_features_job(spark, tables_dir), read_table(spark, tables_dir, "congestion_samples"))
+
+
 # --- Reference SQL (DuckDB dialect) ------------------------------------------
 
 TICKS_CTE = r"""
@@ -115,3 +120,14 @@ marks AS (
 )
 SELECT run_id, hits, false_alarms, misses, quiet, fired_tick_us, onset_us, onset_us - fired_tick_us AS lead_us
 FROM judged JOIN marks USING (run_id)"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH live AS (SELECT * EXCLUDE (run_id, tick_us) FROM ({ONLINE_FEATURES_SQL})),
+fed AS (UNPIVOT live ON COLUMNS(*) INTO NAME feature VALUE v),
+samples AS (SELECT {", ".join(ON.ONLINE_FEATURES)} FROM congestion_samples),
+known AS (UNPIVOT samples ON COLUMNS(*) INTO NAME feature VALUE v),
+t AS (SELECT feature, avg(v) AS m, CASE WHEN min(v) = max(v) THEN 1 ELSE stddev_pop(v) END AS sd,
+             round(min(v), 6) AS lo, round(max(v), 6) AS hi FROM known GROUP BY feature)
+SELECT feature, any_value(m) AS train_mean, avg(v) AS live_mean, (avg(v) - any_value(m)) / any_value(sd) AS shift,
+       avg(CASE WHEN v IS NULL THEN NULL WHEN round(v, 6) < lo OR round(v, 6) > hi THEN 1.0 ELSE 0.0 END) AS outside_share
+FROM t LEFT JOIN fed USING (feature) GROUP BY feature"""
