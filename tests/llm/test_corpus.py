@@ -119,6 +119,21 @@ def test_packed_documents_read_back(docs):
     assert len(sequences) == -(-sum(r.length for r in placed) // 64)
 
 
+def test_added_tokens_and_endless_blanks_are_encoded():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    encode, reference = packing.load_encoder(vocabulary), Tokenizer.from_str(vocabulary)
+    # Made-up texts: a control string as a page may quote it, and runs of white space.
+    for text in ("a <|endoftext|> b", "a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "plain text"):
+        assert encode(text) == reference.encode(text, add_special_tokens=False).ids
+    assert 50256 in encode("a <|endoftext|> b")
+
+
 def test_archives_read_back(spark):
     long = "é\r\n\r\nWARC/1.1\r\n" * 5000
     rows = [(1, "http://a/", "x" * 2000), (2, None, "x" * 2000), (3, "u", None), (4, "u", long), (5, "u", "short"), (6, "u", "short"), (7, "u", long)]

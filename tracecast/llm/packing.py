@@ -11,8 +11,9 @@ combination is used for as many sequences as the counts allow.
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tracecast.llm.columns import add_columns, map_rows, quoted
 from tracecast.session import materialize
@@ -27,11 +29,16 @@ from tracecast.session import materialize
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 SLOT_ROWS = 50_000  # pieces that are numbered in one task group, about
+LONGEST_BLANK = 100_000  # characters of white space in a row that tiktoken is trusted with; it fails on a million
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
-    """A byte-level BPE from the text of a ``tokenizer.json``; special tokens are ordinary text to it.
+def load_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """Token ids of a text by the ``tokenizer.json`` with this content, a byte-level BPE.
+
+    The ids are those of the ``tokenizers`` library.  ``tiktoken`` gives the same ones at
+    about six times the speed, but doesn't know added tokens and fails on very long runs
+    of white space, so texts with either are left to ``tokenizers``.
 
     Such files write bytes as characters: printable ones as themselves, the others as
     the characters from 256 on, in order.
@@ -40,9 +47,18 @@ def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     model = json.loads(vocabulary)
-    special = {token["content"] for token in model.get("added_tokens", [])}
-    ranks = {bytes(byte[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"] for token in model.get("added_tokens", [])}
+    ranks = {bytes(byte[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in added}
+    fast = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    full = Tokenizer.from_str(vocabulary)
+
+    def encode(text: str) -> list[int]:
+        long_blank = len(text) > LONGEST_BLANK and any(len(run[0]) > LONGEST_BLANK for run in re.finditer(r"\s+", text))
+        if long_blank or any(token in text for token in added):
+            return full.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -61,11 +77,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         with open(tokenizer_file, encoding="utf-8") as file:
-            tokenizer = load_tokenizer(file.read())
+            encode = load_encoder(file.read())
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.column("text")):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py()), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*encode(text.as_py()), END_OF_DOCUMENT], dtype="<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
                     own = ids[lo:hi].tobytes()
