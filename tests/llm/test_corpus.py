@@ -44,6 +44,11 @@ def brute_classes(texts):
     return {i: find(i) for i in texts}
 
 
+def brute_links(texts):
+    different = set(filter(None, texts.values()))
+    return {i: sum(t != text and similarity(t, text) >= 0.8 for t in different) if text else 0 for i, text in texts.items()}
+
+
 def test_bands_reach_their_recall():
     bands, rows = minhash.choose_bands(0.8, 0.999, 60)
     assert (bands, rows) == (15, 4) and 1 - (1 - 0.8**rows) ** bands >= 0.999
@@ -57,15 +62,19 @@ def test_similar_groups_equal_all_pairs(docs):
     texts |= {500: "short text", 501: "short text", 502: "", 503: None, 504: texts[0]}
     found = {r.doc_id: r for r in similar_texts.similar_groups(docs(list(texts.items())), "doc_id").collect()}
     assert {i: r.class_id for i, r in found.items()} == brute_classes(texts)
+    assert {i: r.n_links for i, r in found.items()} == brute_links(texts)
     assert found[501].n_copies == 1 and found[503].class_size == 1
     assert similar_texts.similar_groups(docs([]), "doc_id").count() == 0
 
 
 def test_large_buckets_are_compared_in_blocks(docs, monkeypatch):
     monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(similar_texts, "LINKED_TEXTS", 8)
+    monkeypatch.setattr(similar_texts, "SHINGLE_COLUMNS", 50)
     texts = dict(enumerate(near_copies(11, n_groups=1, size=60, n_words=80)))
     found = similar_texts.similar_groups(docs(list(texts.items())), "doc_id").collect()
     assert {r.doc_id: r.class_id for r in found} == brute_classes(texts)
+    assert {r.doc_id: r.n_links for r in found} == brute_links(texts)
 
 
 def test_recurring_passages_are_found_and_cut(docs):

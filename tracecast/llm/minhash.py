@@ -115,6 +115,26 @@ def sketch_texts(rows: DataFrame, n_values: int, first: int) -> DataFrame:
     return add_columns(rows, {"sketch": "binary"}, start)
 
 
+def shingle_sets(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``shingles``: the hashes of its distinct shingles, 8 bytes each."""
+
+    def start():
+        scanner = alphanumeric_scanner()
+
+        def collect(batch: pa.RecordBatch) -> list[pa.Array]:
+            data, bounds = text_bytes(batch.column("text"))
+            sets = []
+            for lo, hi in text_runs(bounds):
+                hashes, text = shingles(scanner.scan(data, bounds[lo : hi + 1]), hi - lo)
+                cuts = np.searchsorted(text, np.arange(hi - lo + 1))
+                sets += [np.unique(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
+            return [pa.array(sets, pa.binary())]
+
+        return collect
+
+    return add_columns(rows, {"shingles": "binary"}, start, drop=("text",))
+
+
 def _own_sets(column: pa.Array, scanner) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text as (key, text number); a key stands for shingle and text number."""
     keys, texts = [], []

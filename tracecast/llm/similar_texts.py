@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecast.llm.components import connected_components
-from tracecast.llm.minhash import choose_bands, exact_similarity, sign_texts, sketch_texts, star_pairs, text_pairs
+from tracecast.llm.minhash import choose_bands, exact_similarity, shingle_sets, sign_texts, sketch_texts, star_pairs, text_pairs
 from tracecast.session import materialize
 
 THRESHOLD = 0.8
@@ -29,6 +29,8 @@ STEPS = (30, 60, 120, 240, 480)  # MinHash values compared when a pair's chances
 FIRST_PARTNERS = 3  # pairs that each unconnected text tries first in a bucket
 PARTNER_GROWTH = 32  # times more pairs in each further round, until none is left
 BLOCK_TEXTS = 8192  # texts of a bucket that one task compares with as many others
+LINKED_TEXTS = 2048  # texts of a class whose links one task counts to as many others
+SHINGLE_COLUMNS = 4096  # shingles that are looked at together when links are counted
 
 
 def fewest_matches(threshold: float, tolerance: float = TOLERANCE) -> list[int]:
@@ -132,7 +134,7 @@ def link_similar_texts(
     ``docs`` has a unique ``key`` column and ``text``.  Returns two tables.  The first has
     every ``key`` with ``content`` (a number for each sequence of words), ``n_words`` and
     ``class`` (the smallest ``content`` that a chain of links leads to).  The second has
-    the links between different texts: ``a``, ``b``, ``similarity``.
+    ``content`` and ``text`` of all texts that share a bucket with a different one.
 
     Inside a bucket every text is first compared with one leader.  Texts that this leaves
     unconnected are then compared with all others of their buckets, the most promising
@@ -169,7 +171,52 @@ def link_similar_texts(
         tested, partners = tested.unionByName(missed.select("a", "b")), partners * PARTNER_GROWTH
     roots = roots.select(F.col("node").alias("content"), F.col("root").alias("class"))
     found = signed.select(key, "content", "n_words").join(roots, "content", "left")
-    return found.withColumn("class", F.coalesce("class", "content")), links
+    return found.withColumn("class", F.coalesce("class", "content")), own
+
+
+def _count_similar(table: pa.Table, threshold: float) -> pa.Table:
+    """For each text of blocks ``low`` and ``high``, how many of the other block are similar to it."""
+    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+    block = table.column("block").to_numpy()
+    a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    _, code, texts_with = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = texts_with > 1
+    text, column = np.repeat(np.arange(len(sets)), sizes)[several[code]], (np.cumsum(several) - 1)[code[several[code]]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    both = np.zeros((len(a), len(b)), dtype=np.float32)
+    for start in range(0, int(several.sum()), SHINGLE_COLUMNS):
+        lo, hi = np.searchsorted(column, (start, start + SHINGLE_COLUMNS))
+        has = np.zeros((len(sets), SHINGLE_COLUMNS), dtype=np.float32)
+        has[text[lo:hi], column[lo:hi] - start] = 1
+        both += has[a] @ has[b].T
+    similar = both / (sizes[a][:, None] + sizes[b] - both) >= threshold
+    if low == high:
+        np.fill_diagonal(similar, False)
+        at, n = a, similar.sum(axis=1)
+    else:
+        at, n = np.concatenate([a, b]), np.concatenate([similar.sum(axis=1), similar.sum(axis=0)])
+    return pa.table({"content": table.column("content").to_numpy()[at], "n_links": n.astype(np.int64)})
+
+
+def count_links(classes: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``content`` and ``n_links``, the exact number of different texts that are similar to it.
+
+    ``classes`` has ``content`` and ``class``, ``texts`` the ``text`` of each ``content``.
+    Similar texts are in one class, so every pair of a class is compared once.  Large
+    classes are dealt into blocks, and each task compares two blocks and returns one
+    number a text, not the pairs.
+    """
+    members = classes.select("content", "class").distinct()
+    sizes = members.groupBy("class").agg(F.count("*").alias("_n")).where("_n > 1")
+    blocks = sizes.select("class", F.ceil(F.col("_n") / LINKED_TEXTS).cast("int").alias("_blocks"))
+    placed = members.join(blocks, "class").withColumn("block", F.expr("pmod(hash(content), _blocks)"))
+    dealt = shingle_sets(texts.join(placed, "content")).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    dealt = dealt.select("content", "class", "block", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "shingles")
+    counted = dealt.groupBy("class", "low", "high").applyInArrow(lambda table: _count_similar(table, threshold), "content bigint, n_links bigint")
+    return counted.groupBy("content").agg(F.sum("n_links").alias("n_links"))
 
 
 def similar_groups(docs: DataFrame, key: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -177,16 +224,14 @@ def similar_groups(docs: DataFrame, key: str, threshold: float = THRESHOLD) -> D
 
     ``class_id`` is the smallest key among the documents that are connected by
     similarities of ``threshold`` or more; ``n_copies`` counts the other documents with
-    the same words, ``n_links`` the verified links of this text to different ones.  Two
-    texts that others connect already may not be compared, so in a large group ``n_links``
-    can be less than the number of similar texts.
+    the same words, ``n_links`` the different texts that are similar to this one.
     """
-    found, links = link_similar_texts(docs, key, threshold)
+    found, texts = link_similar_texts(docs, key, threshold)
     found = materialize(found, "classes")
     worded = found.where("n_words > 0")
     classes = worded.groupBy("class").agg(F.min(key).alias("class_id"), F.count("*").alias("class_size"))
     copies = worded.groupBy("content").agg((F.count("*") - 1).alias("n_copies"))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content").agg(F.count("*").alias("n_links"))
+    degrees = count_links(worded, texts, threshold)
     out = worded.join(classes, "class").join(copies.join(degrees, "content", "left"), "content")
     out = out.select(key, "class_id", "class_size", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     alone = found.where("n_words = 0").select(key, F.col(key).alias("class_id"), F.lit(1).alias("class_size"), F.lit(0).alias("n_copies"), F.lit(0).alias("n_links"))
