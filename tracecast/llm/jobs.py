@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tracecast.llm.decontaminate import find_test_passages
 from tracecast.llm.language import identify_languages, train_language_model
+from tracecast.llm.lexical_search import search_documents
 from tracecast.llm.lines import remove_shared_lines
 from tracecast.llm.packing import pack_documents
 from tracecast.llm.passages import repeated_passages
 from tracecast.llm.quality import STATISTICS, base_failed, choose_threshold, measure_quality, train_quality_model
+from tracecast.llm.sentencepieces import decode_pieces, encode_pieces
 from tracecast.llm.similar_texts import similar_groups
+from tracecast.llm.token_alignment import align_tokens, score_links
 from tracecast.llm.warc import mark_revisits, read_warc, write_warc
 from tracecast.session import materialize, read_table, work_path
 
@@ -21,6 +24,11 @@ HOLD_OUT_PARTS, HELD_OUT_PART = 4, 2
 TRUSTED_ROWS = 20_000  # labelled documents that the quality model takes as its target, at most
 
 
+def tokenizer_path(name: str) -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names, which all executors can read."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of the documents that language models never learn from."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(HOLD_OUT_PARTS)) == HELD_OUT_PART
@@ -74,7 +82,7 @@ def document_sequences(spark: SparkSession, tables: str) -> DataFrame:
     The tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -119,3 +127,33 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def recurring_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Long paragraphs that several documents share, and which occurrences to remove."""
     return repeated_passages(read_table(spark, tables, "documents").select("doc_id", "text"), "doc_id")
+
+
+def document_token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document.
+
+    The digest covers the groups of tokens between common offsets.
+    """
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    aligned = align_tokens(read_table(spark, tables, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = score_links(materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment"), *files)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item by the terms they share."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return search_documents(docs, "doc_id", read_table(spark, tables, "benchmark").select("item_id", "text"), "item_id")
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = encode_pieces(read_table(spark, tables, "documents").select("doc_id", "text"), model)
+    return decode_pieces(encoded.drop("text"), model).select(
+        "doc_id",
+        F.size("piece_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
