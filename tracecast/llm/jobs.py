@@ -14,7 +14,7 @@ from tracecast.llm.lines import remove_shared_lines
 from tracecast.llm.packing import pack_documents
 from tracecast.llm.passages import repeated_passages
 from tracecast.llm.quality import STATISTICS, base_failed, choose_threshold, measure_quality, train_quality_model
-from tracecast.llm.sentencepieces import decode_pieces, encode_pieces
+from tracecast.llm.sentencepieces import encode_pieces
 from tracecast.llm.similar_texts import similar_groups
 from tracecast.llm.token_alignment import align_tokens, score_links
 from tracecast.llm.warc import mark_revisits, read_warc, write_warc
@@ -149,9 +149,8 @@ def benchmark_sources(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    encoded = encode_pieces(read_table(spark, tables, "documents").select("doc_id", "text"), model)
-    return decode_pieces(encoded.drop("text"), model).select(
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"), decoded=True).select(
         "doc_id",
         F.size("piece_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tracecast.llm.columns import add_columns
+from tracecast.llm.columns import add_columns, map_rows, quoted
+from tracecast.llm.textscan import text_bytes, text_runs
 
 SPACE = "▁"  # stands for a blank inside pieces
 CACHED_LENGTH = 64  # characters of a stretch of text whose pieces are remembered, at most
-CACHED_STRETCHES = 500_000
-CACHED_PAIRS = 2_000_000
+CACHED_STRETCHES = 250_000
+CACHED_PAIRS = 500_000
 
 
 def _replace_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -200,18 +201,27 @@ def id_lists(packed: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
 
 
-def encode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(rows: DataFrame, model_file: str, decoded: bool = False) -> DataFrame:
     """Add ``piece_ids``, the ids of every row's whole ``text``; null and empty texts have none.
 
-    All other columns and repeated rows pass through; a column ``piece_ids`` is replaced.
-    ``model_file`` must be readable on every executor.
+    With ``decoded`` the text that those ids give is added too, which saves a second pass.
+    All other columns and repeated rows pass through; columns with the names of the added
+    ones are replaced.  ``model_file`` must be readable on every executor.
     """
+    added = {"piece_ids": "array<int>"} | ({"decoded": "string"} if decoded else {})
+    kept = [c for c in rows.columns if c not in added]
 
-    def start():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         codec = PieceCodec(model_file)
-        return lambda batch: [id_lists([codec.encode(text or "") for text in batch.column("text").to_pylist()])]
-
-    return add_columns(rows, {"piece_ids": "array<int>"}, start)
+        for batch in batches:
+            _, bounds = text_bytes(batch.column("text"))
+            for lo, hi in text_runs(bounds):
+                part = batch.slice(lo, hi - lo)
+                ids = [codec.encode(text or "") for text in part.column("text").to_pylist()]
+                texts = [pa.array([codec.decode(memoryview(own).cast("i")) for own in ids], pa.string())] if decoded else []
+                yield [*[part.column(c) for c in kept], id_lists(ids), *texts]
+
+    return map_rows(rows.select(*[quoted(c) for c in kept]), kept, added, run)
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
