@@ -36,5 +36,5 @@ def test_job_equals_sql(spark, data_root, folder, mod_name, name):
     mod = importlib.import_module(f"tracecast.plans.{mod_name}")
     df = getattr(mod, f"{name}_job")(spark, tables)
     # Correlations come from different summation orders in the two engines.
-    tol = 1e-9 if name in {"leakage_screen", "window_profile", "scenario_kpi_summary", "feature_drift"} else 0.0
+    tol = 1e-9 if name in {"leakage_screen", "window_profile", "scenario_kpi_summary", "feature_drift", "bottleneck_links"} else 0.0
     assert_same(df, duck(tables), getattr(mod, f"{name.upper()}_SQL"), tol=tol)

@@ -1,6 +1,8 @@
 """Split, scaling and classifier quality on the labelled samples."""
 
 import os
+import random
+import statistics
 import tempfile
 
 import pytest
@@ -85,3 +87,62 @@ def test_training_rows_lie_the_same_however_they_came(spark):
     rows = spark.range(500).withColumnRenamed("id", "sample_id")
     few, many = (spread_for_fit(rows.repartition(n)).rdd.glom().map(len).collect() for n in (2, 9))
     assert few == many and len(few) == 16
+
+
+def test_from_windows_to_graded_models(spark, tmp_path):
+    """Made-up windows with a constant delay: that feature is screened out and no model gets it."""
+    from tracecast.plans.models import grade_saved_models, train_on_windows
+    from tracecast.sources.tables import read_features
+    from tracecast.sources.windows import WINDOW_SCHEMA
+
+    pick = random.Random(4)
+
+    def run_windows(run_id, n, loss):
+        level = 50.0
+        for at in range(n):
+            level = min(110.0, max(10.0, level + pick.uniform(-18, 20)))
+            yield run_id, at, float(at), 100, 90, 5, loss(level), 0.02, level / 100, level
+
+    rows = [row for run_id in range(8) for row in run_windows(run_id, 120, lambda level: pick.uniform(0, 9))]
+    out = str(tmp_path / "out")
+    found = {r.model: r for r in train_on_windows(spark.createDataFrame(rows, WINDOW_SCHEMA), out).collect()}
+    kept = [f for f in ML.FEATURES if f != "delay_lag1"]
+    assert set(found) == {"logistic_regression", "random_forest", "xgboost"}
+    for row in found.values():
+        assert row.features == kept and row.n_rows == 8 * 117 and abs(row.n_test - 0.2 * row.n_rows) <= 2
+        assert row.roc_auc >= 0.6, row
+    dataset = read_features(spark, os.path.join(out, "dataset")).withColumn("sample_id", F.xxhash64("run_id", "window_idx"))
+    graded = {r.model: r for r in grade_saved_models(spark, os.path.join(out, "models"), dataset).collect()}
+    assert {m: (r.accuracy, r.roc_auc) for m, r in graded.items()} == {m: (r.accuracy, r.roc_auc) for m, r in found.items()}
+    assert len({r.tp + r.fn for r in graded.values()}) == 1
+    assert grade_saved_models(spark, str(tmp_path), dataset).count() == 0
+
+    calm = [row[:9] + (20.0,) for row in rows]
+    refused = str(tmp_path / "refused")
+    assert train_on_windows(spark.createDataFrame(calm, WINDOW_SCHEMA), refused).count() == 0 and not os.path.exists(refused)
+
+
+@pytest.mark.parametrize("name", ["xgboost", "svm"])
+def test_other_classifiers_reach_their_quality(spark, samples, name):
+    split = ML.stratified_split(samples.where("sample_id % 3 = 0")).cache()
+    train = ML.spread_for_fit(split.where("split = 'train'"))
+    model = ML.fit_model(name, train, ML.scaler_stats(train))
+    scored = ML.score(model, split.where("split = 'test'")).select(
+        F.lit(name).alias("model"), F.col("congestion").cast("int").alias("label"), "score", "prediction"
+    )
+    board = EV.leaderboard(scored.cache()).first()
+    assert board.roc_auc >= 0.85 and board.accuracy >= 0.75
+
+
+def test_cross_validation_covers_each_fold_once(spark, samples):
+    from tracecast.plans.models import _cross_validate
+
+    train = ML.stratified_split(samples).where("split = 'train'").cache()
+    ((name, folds, mean, std),) = _cross_validate(train, ML.scaler_stats(train), ["logistic_regression"])
+    accuracies = []
+    for k in range(ML.FOLDS):
+        model = ML.fit_model("logistic_regression", train.where(F.col("fold") != k), ML.scaler_stats(train))
+        hits = ML.score(model, train.where(F.col("fold") == k)).select((F.col("prediction") == F.col("congestion")).cast("int").alias("hit"))
+        accuracies.append(hits.agg(F.avg("hit")).first()[0])
+    assert (name, folds) == ("logistic_regression", ML.FOLDS)
+    assert mean == pytest.approx(sum(accuracies) / ML.FOLDS) and std == pytest.approx(statistics.pstdev(accuracies)) and mean >= 0.75

@@ -252,9 +252,12 @@ def throughput_series(trace: DataFrame) -> DataFrame:
     )
 
 
-def measure_windows(trace: DataFrame, sim_runs: DataFrame, window_s: int = 1) -> DataFrame:
-    """The full measurement: parsed trace and run registry to window metrics."""
-    counts = window_counts(with_packet_delays(endpoint_events(trace)), window_s)
+def measure_windows(trace: DataFrame, sim_runs: DataFrame, window_s: int = 1, dedupe: bool = True) -> DataFrame:
+    """The full measurement: parsed trace and run registry to window metrics.
+
+    Without ``dedupe`` every row of ``trace`` is an event of its own.
+    """
+    counts = window_counts(with_packet_delays(endpoint_events(trace), dedupe), window_s)
     return window_metrics(counts, sim_runs, window_s)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -20,7 +21,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecast.operators.ordering import running_totals
@@ -40,8 +41,9 @@ TEST_SHARE = 0.2
 FOLDS = 5
 # Executor memory (MB) the tree learners may use for split statistics per pass.
 NODE_STATS_MB = 1024
-# Partitions of a training table; part of what defines a fitted model.
+# Fewest partitions of a training table, and most rows in one of a larger table; part of what defines a fitted model.
 FIT_PARTITIONS = 16
+FIT_PARTITION_ROWS = 250_000
 
 
 # --- splitting -----------------------------------------------------------------
@@ -71,14 +73,14 @@ def stratified_split(
     ).drop("_h", "_class_n")
 
 
-def spread_for_fit(df: DataFrame, key: str = "sample_id", partitions: int = FIT_PARTITIONS) -> DataFrame:
+def spread_for_fit(df: DataFrame, key: str = "sample_id") -> DataFrame:
     """Deal a training table out by key, always in the same way.
 
     MLlib samples and sums partition by partition, so a fitted model depends on how the
-    rows lie.  Hashing ``key`` into a fixed number of partitions, sorted inside, makes the
-    same rows give the same model on any cluster.  Raise ``partitions`` for tables of more
-    than a few million rows, and keep it for models that must be reproduced.
+    rows lie.  Hashing ``key`` into partitions, sorted inside, makes the same rows give the
+    same model on any cluster.  Their number follows from the number of rows alone.
     """
+    partitions = max(FIT_PARTITIONS, -(-df.count() // FIT_PARTITION_ROWS))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
@@ -253,6 +255,20 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def find_models(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and path of every model saved directly below ``folder``, in the order of the names.
+
+    Spark lists the folder, so it may lie on any file system that the cluster reads.
+    """
+    folder = folder.rstrip("/")
+    try:
+        files = spark.read.format("binaryFile").load(f"{folder}/*/metadata/part-*").select("path")
+    except AnalysisException:  # no folder below has a model's metadata
+        return {}
+    names = files.select(F.regexp_extract("path", "([^/]+)/metadata/[^/]+$", 1).alias("name")).distinct().collect()
+    return {name: f"{folder}/{name}" for name in sorted(row["name"] for row in names)}
+
+
 def coefficients(model: PipelineModel, features: list[str] = FEATURES) -> list[tuple[str, float]]:
     """``(term, value)`` pairs of a fitted logistic model: the intercept, then each feature."""
     lr = model.stages[-1]

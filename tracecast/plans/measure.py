@@ -12,12 +12,18 @@ tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 import os
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracecast.operators.features import dedupe_windows
+from tracecast.operators.links import congestion_episodes, link_report
 from tracecast.operators.measure import (
     DEFAULT_CAPACITY_BPS,
+    DELAY_THRESHOLD_S,
+    LOSS_THRESHOLD,
+    UTIL_THRESHOLD,
     endpoint_events,
     hop_delays,
     label_congestion,
@@ -28,13 +34,15 @@ from tracecast.operators.measure import (
     window_counts,
     with_packet_delays,
 )
-from tracecast.session import join_dimension, read_table, read_trace_lines, work_path
+from tracecast.session import checkpoint_root, join_dimension, read_table, read_trace_lines, work_path
 from tracecast.sources.trace import (
     parse_trace_lenient,
     parse_trace_lines,
     quarantine_counts,
+    read_runs,
     trace_line_quarantine,
 )
+from tracecast.sources.windows import WINDOW_SCHEMA, read_windows, store_windows
 
 
 def _trace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,45 +135,66 @@ def measured_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measure_windows(_trace(spark, tables_dir), read_table(spark, tables_dir, "sim_runs"))
 
 
-def store_windows(windows: DataFrame, path: str) -> None:
-    """Write windows partitioned by run; rewriting a run replaces only that run's windows."""
-    (
-        windows.repartition("run_id")
-        .sortWithinPartitions("run_id", "window_idx")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+def measure_link_windows_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measure every traced run, store the windows and report skipped lines per run.
 
+    ``<out>/windows`` holds the window table, in which this measurement replaces all
+    earlier ones; ``<out>/skipped`` holds the number of malformed lines per run and reason.
+    Without ``out_dir`` each folder of tables has its own place below the checkpoint
+    folder, the same in every call.  Returns the stored windows.
+    """
+    out = out_dir or os.path.join(checkpoint_root(spark), "tracecast", "link_windows", sha1(tables_dir.encode()).hexdigest())
+    lines = read_trace_lines(spark, tables_dir)
+    windows = measure_windows(parse_trace_lines(lines, dedupe=False), read_table(spark, tables_dir, "sim_runs"))
+    store_windows(windows, os.path.join(out, "windows"), everything=True)
+    quarantine_counts(trace_line_quarantine(lines)).write.mode("overwrite").parquet(os.path.join(out, "skipped"))
+    return read_windows(spark, os.path.join(out, "windows"))
 
-WINDOW_SCHEMA = """run_id bigint, window_idx bigint, time_window double, packets_sent bigint, packets_received bigint,
-packets_dropped bigint, packet_loss_rate double, avg_delay double, throughput double, link_utilization double"""
 
+def remeasure_runs(spark: SparkSession, tables_dir: str, run_ids: list[int], path: str) -> DataFrame:
+    """Measure single runs again into the window table at ``path`` and return the whole table.
 
-def read_windows(spark: SparkSession, path: str) -> DataFrame:
-    """The stored windows; a table in which no run had an active window has no rows."""
-    stored = spark.read.schema(WINDOW_SCHEMA).parquet(path)
-    return stored.select("run_id", *[c for c in stored.columns if c != "run_id"])
+    Only the lines of these runs are read.  Their old windows go, also if the new
+    measurement finds none; all other runs keep theirs.
+    """
+    lines = read_trace_lines(spark, tables_dir).where(F.col("run_id").isin(run_ids))
+    windows = measure_windows(parse_trace_lines(lines, dedupe=False), read_table(spark, tables_dir, "sim_runs"))
+    store_windows(windows, path, spark.createDataFrame([(i,) for i in run_ids], "run_id bigint"))
+    return read_windows(spark, path)
 
 
-def measure_link_windows_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure every traced run, store windows by run and report skipped lines per run.
+def measure_trace_files(spark: SparkSession, folder: str, manifest: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Measure the trace logs below ``folder``, given each file's run and its link's capacity.
 
-    ``<out>/windows`` holds the window table partitioned by ``run_id`` (a rerun
-    of a run replaces its partition); ``<out>/skipped`` holds the number of
-    malformed lines per run and reason.  Returns the stored windows.
+    ``manifest`` has ``path``, ``run_id`` and ``capacity_bps`` (null: 500 kbit/s).  Writes
+    ``<out>/windows`` and ``<out>/skipped`` like :func:`measure_link_windows_job` and returns
+    the stored windows.
     """
-    out = out_dir or work_path(spark, "link_windows")
-    lines = read_trace_lines(spark, tables_dir)
-    windows = measure_windows(parse_trace_lines(lines, dedupe=False), read_table(spark, tables_dir, "sim_runs"))
-    store_windows(windows, os.path.join(out, "windows"))
-    quarantine_counts(trace_line_quarantine(lines)).write.mode("overwrite").parquet(
-        os.path.join(out, "skipped")
-    )
+    out = out_dir or work_path(spark, "trace_files")
+    lines = read_runs(spark, folder, manifest)
+    capacities = manifest.groupBy("run_id").agg(F.max("capacity_bps").alias("capacity_bps"))
+    store_windows(measure_windows(parse_trace_lines(lines, dedupe=False), capacities, dedupe=False), os.path.join(out, "windows"), everything=True)
+    quarantine_counts(trace_line_quarantine(lines)).write.mode("overwrite").parquet(os.path.join(out, "skipped"))
     return read_windows(spark, os.path.join(out, "windows"))
 
 
+def all_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows of traced and of monitored links; where both have one, the monitored one counts."""
+    monitored = dedupe_windows(read_table(spark, tables_dir, "link_windows"))
+    traced = measured_windows(spark, tables_dir).join(monitored.select("run_id", "window_idx"), ["run_id", "window_idx"], "left_anti")
+    return traced.unionByName(monitored.select(*traced.columns))
+
+
+def congestion_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each traced or monitored link was congested, for how long and how badly."""
+    return congestion_episodes(label_congestion(all_windows(spark, tables_dir)))
+
+
+def bottleneck_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, loss and delay of every link of the traced runs, with each run's bottleneck marked."""
+    return link_report(_trace(spark, tables_dir))
+
+
 def congested_seconds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which seconds of each traced run were congested."""
     labelled = label_congestion(measured_windows(spark, tables_dir))
@@ -315,3 +344,47 @@ SELECT run_id, window_idx, link_utilization, packet_loss_rate, avg_delay,
        CAST(link_utilization > 85.0 OR packet_loss_rate > 10.0 OR coalesce(avg_delay > 0.08, false) AS INTEGER)
          AS congestion
 FROM windows"""
+
+BOTTLENECK_LINKS_SQL = "WITH " + PARSED_CTE + """,
+ev AS (SELECT *, event IN ('+', 's') AS queued FROM parsed WHERE event IN ('+', 's', 'r', 'd')),
+timed AS (
+  SELECT r.run_id, r.from_node, r.to_node, r.t_us - max(q.t_us) AS delay_us
+  FROM ev r JOIN ev q ON q.queued AND q.t_us < r.t_us AND q.run_id = r.run_id AND q.from_node = r.from_node
+    AND q.to_node = r.to_node AND q.src_addr = r.src_addr AND q.dst_addr = r.dst_addr AND q.seq_num = r.seq_num
+  WHERE r.event = 'r' GROUP BY r.file_name, r.line_no, r.run_id, r.from_node, r.to_node, r.t_us
+),
+delays AS (SELECT run_id, from_node, to_node, sum(delay_us) AS total, count(*) AS n FROM timed GROUP BY ALL),
+seconds AS (
+  SELECT run_id, from_node, to_node, floor(t_us / 1000000.0) AS second, sum(size_bytes) AS bytes
+  FROM ev WHERE event = 'r' GROUP BY ALL
+),
+peaks AS (SELECT run_id, from_node, to_node, max(bytes) AS bytes FROM seconds GROUP BY ALL),
+links AS (
+  SELECT run_id, from_node, to_node, count(*) FILTER (WHERE queued) AS enqueued,
+         count(*) FILTER (WHERE event = 'r') AS received, count(*) FILTER (WHERE event = 'd') AS dropped
+  FROM ev GROUP BY ALL
+)
+SELECT l.*, CASE WHEN enqueued > 0 THEN dropped / enqueued * 100 ELSE 0.0 END AS loss_rate,
+       coalesce(CAST(total AS DOUBLE) / (n * 1000), 0.0) AS avg_delay_ms,
+       coalesce(CAST(bytes * 8 AS DOUBLE) / 1000000, 0.0) AS peak_mbps,
+       dropped > 0 AND dropped = max(dropped) OVER (PARTITION BY run_id) AS bottleneck
+FROM links l LEFT JOIN delays USING (run_id, from_node, to_node) LEFT JOIN peaks USING (run_id, from_node, to_node)"""
+
+ALL_WINDOWS_CTE = WINDOWS_CTE + """,
+monitored AS (SELECT DISTINCT ON (run_id, window_idx) * FROM link_windows),
+every_window AS (
+  SELECT * FROM monitored
+  UNION ALL BY NAME
+  SELECT * FROM windows w WHERE NOT EXISTS (FROM monitored m WHERE m.run_id = w.run_id AND m.window_idx = w.window_idx)
+)"""
+
+CONGESTION_EPISODES_SQL = "WITH " + ALL_WINDOWS_CTE + f""",
+hot AS (
+  SELECT *, window_idx - row_number() OVER (PARTITION BY run_id ORDER BY window_idx) AS stretch FROM every_window
+  WHERE coalesce(link_utilization > {UTIL_THRESHOLD}, false) OR coalesce(packet_loss_rate > {LOSS_THRESHOLD}, false)
+     OR coalesce(avg_delay > {DELAY_THRESHOLD_S}, false)
+)
+SELECT run_id, min(window_idx) AS start_idx, max(window_idx) AS end_idx, count(*) AS seconds,
+       CAST(sum(packets_dropped) AS BIGINT) AS packets_dropped, max(link_utilization) AS peak_utilization,
+       max(packet_loss_rate) AS peak_loss_rate, max(avg_delay) AS peak_delay
+FROM hot GROUP BY run_id, stretch"""

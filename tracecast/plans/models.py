@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecast.operators import evaluation as EV
+from tracecast.operators import features as FT
 from tracecast.operators import models as ML
 from tracecast.operators import online as ON
+from tracecast.plans.measure import all_windows
 from tracecast.plans.online import trailing_ticks
+from tracecast.plans.training import screen_and_store
 from tracecast.session import materialize, read_table, work_path
-from tracecast.sources.tables import read_features, write_table
+from tracecast.sources.tables import feature_columns, read_features, write_table
 
 MODEL_ORDER = ["logistic_regression", "random_forest", "xgboost"]
 SAMPLE_COLUMNS = ["sample_id", "time_window", ML.LABEL, *ML.FEATURES]
@@ -134,6 +138,26 @@ def cross_validate_models_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "model string, folds int, cv_mean double, cv_std double")
 
 
+def fit_models(split: DataFrame, out_dir: str, features: list[str] = ML.FEATURES, key: str = "sample_id") -> DataFrame:
+    """Fit the three classifiers on the ``train`` rows of a split and save them as ``<out_dir>/<model>``.
+
+    Returns the scores of all ``test`` rows by each model: ``model, label, score, prediction``.
+    """
+    train = ML.spread_for_fit(split.where("split = 'train'"), key).persist()
+    test = split.where("split = 'test'")
+    n_train, stats = train.count(), ML.scaler_stats(train, features)
+
+    def fit_store_score(name: str) -> DataFrame:
+        model = ML.fit_model(name, train, stats, features, n_rows=n_train)
+        ML.save_model(model, os.path.join(out_dir, name))
+        return _test_scores(model, test, name)
+
+    with ThreadPoolExecutor(max_workers=len(MODEL_ORDER)) as pool:
+        scored = reduce(DataFrame.unionByName, list(pool.map(fit_store_score, MODEL_ORDER)))
+    train.unpersist()
+    return scored
+
+
 def train_congestion_models_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the three classifiers, store them, write the leaderboard and name the best model.
 
@@ -142,22 +166,10 @@ def train_congestion_models_job(spark: SparkSession, tables_dir: str, out_dir: s
     """
     out = out_dir or work_path(spark, "models")
     split = _split(spark, tables_dir)
+    board = materialize(EV.leaderboard(materialize(fit_models(split, out), "scored")), "leaderboard")
     train = ML.spread_for_fit(split.where("split = 'train'")).persist()
-    test = split.where("split = 'test'")
-    n_train = train.count()
-    stats = ML.scaler_stats(train)
-    def fit_store_score(name: str) -> DataFrame:
-        model = ML.fit_model(name, train, stats, n_rows=n_train)
-        ML.save_model(model, os.path.join(out, name))
-        return _test_scores(model, test, name)
-
-    with ThreadPoolExecutor(max_workers=len(MODEL_ORDER)) as pool:
-        parts = list(pool.map(fit_store_score, MODEL_ORDER))
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    board = materialize(EV.leaderboard(materialize(scored, "scored")), "leaderboard")
-    cv = spark.createDataFrame(_cross_validate(train, stats, MODEL_ORDER), "model string, folds int, cv_mean double, cv_std double")
+    folds = _cross_validate(train, ML.scaler_stats(train), MODEL_ORDER)
+    cv = spark.createDataFrame(folds, "model string, folds int, cv_mean double, cv_std double")
     train.unpersist()
     table = board.join(cv, "model").select(
         "model",
@@ -175,6 +187,59 @@ def train_congestion_models_job(spark: SparkSession, tables_dir: str, out_dir: s
     return spark.read.schema(table.schema).option("header", True).csv(os.path.join(out, "leaderboard"))
 
 
+DATASET_MODELS = "model string, n_rows bigint, features array<string>, n_test bigint, accuracy double, roc_auc double"
+
+
+def train_on_windows(windows: DataFrame, out_dir: str) -> DataFrame:
+    """From window metrics to a stored dataset, and from that dataset to graded models.
+
+    The dataset is screened, gated and written to ``<out_dir>/dataset`` as headed CSV.  The
+    models learn from what was written: every column that is no key or label is a feature,
+    so screened-out features never reach a model.  They are saved below ``<out_dir>/models``.
+    If the gate fails, nothing is written or trained and there are no rows.
+    """
+    spark = windows.sparkSession
+    stored = screen_and_store(materialize(FT.training_table(windows), "training_table"), out_dir)
+    if stored["status"].startswith("fail"):
+        return spark.createDataFrame([], DATASET_MODELS)
+    data = read_features(spark, os.path.join(out_dir, "dataset"))
+    features = feature_columns(data)
+    keyed = data.withColumn("sample_id", F.xxhash64("run_id", "window_idx"))
+    split = materialize(ML.stratified_split(keyed), "split")
+    board = EV.leaderboard(materialize(fit_models(split, os.path.join(out_dir, "models"), features), "scored"))
+    return board.select(
+        "model",
+        F.lit(split.count()).cast("bigint").alias("n_rows"),
+        F.array(*map(F.lit, features)).alias("features"),
+        F.col("n").alias("n_test"),
+        "accuracy",
+        "roc_auc",
+    )
+
+
+def train_on_all_links_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One dataset from all traced and monitored links, and the models trained on exactly that dataset."""
+    return train_on_windows(all_windows(spark, tables_dir), out_dir or work_path(spark, "all_links"))
+
+
+def grade_saved_models(spark: SparkSession, folder: str, samples: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Grade every model saved in ``folder`` on the held-out part of ``samples``; nothing is fitted.
+
+    The held-out rows are those of :func:`~tracecast.operators.models.stratified_split`, so
+    models trained on its other part haven't seen them.  Writes the table to
+    ``<out_dir>/leaderboard`` as headed CSV.  A folder without models gives no rows.
+    """
+    out = os.path.join(out_dir or work_path(spark, "grades"), "leaderboard")
+    test = materialize(ML.stratified_split(samples).where("split = 'test'"), "held-out")
+    scores = [_test_scores(ML.load_model(path), test, name) for name, path in ML.find_models(spark, folder).items()]
+    none = spark.createDataFrame([], "model string, label int, score double, prediction int")
+    scored = materialize(reduce(DataFrame.unionByName, scores, none), "scored")
+    counts = EV.confusion_counts(scored).select("model", "tp", "fp", "tn", "fn")
+    table = counts.join(EV.leaderboard(scored).drop("n"), "model")
+    write_table(table, out, "csv")
+    return spark.read.schema(table.schema).option("header", True).csv(out)
+
+
 def _forest(spark: SparkSession, tables_dir: str, out_dir: str | None):
     """Fit the forest on the training part of the samples, store it and load it back."""
     split = _split(spark, tables_dir)

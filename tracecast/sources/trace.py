@@ -22,6 +22,7 @@ from tracecast.functions.expr import (
     token,
     tokens,
 )
+from tracecast.session import join_dimension
 
 # Fewest tokens a full event line has; the 12th (packet id) is optional.
 MIN_FIELDS = 11
@@ -175,3 +176,23 @@ def read_trace_text(
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
+
+
+def _plain_path(path):
+    """A path without the slashes that readers write differently: ``file:///a`` and ``/a`` are one."""
+    return F.regexp_replace(F.regexp_replace(path, "^file:/*", "/"), "^([A-Za-z][A-Za-z0-9+.-]*):/+", "$1:/")
+
+
+def read_runs(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """The trace files below ``folder`` that a manifest names, as one ``trace_lines``-shaped frame.
+
+    ``manifest`` has ``path`` and ``run_id``, a row for each file; other files are left out.
+    All files of a run form one trace.  Lines end with a line feed.  As in
+    :func:`read_trace_text`, ``line_no`` only tells the lines of a scan apart.
+    """
+    files = manifest.select(_plain_path(F.col("path")).alias("_path"), "run_id").distinct()
+    path = F.col("_metadata.file_path")
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    found = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))  # readers report addresses, with %20 for a blank
+    lines = lines.select(_plain_path(found).alias("_path"), path.alias("file_name"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    return join_dimension(lines, files, on=["_path"], how="inner").select("run_id", "file_name", "line_no", "line")
