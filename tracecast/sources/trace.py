@@ -133,6 +133,15 @@ def parse_trace_lenient(trace_lines: DataFrame, dedupe: bool = True) -> DataFram
     return out
 
 
+def timed_events(trace_lines: DataFrame) -> DataFrame:
+    """Every line with its ``event`` code and ``t_us``, read leniently; both are null if it has no numeric time."""
+    first, t_us = token(F.col("_tok"), 1), seconds_to_micros(token(F.col("_tok"), 2))
+    timed = ~first.startswith("#") & t_us.isNotNull()
+    return _tokenised(trace_lines).select(
+        "run_id", "file_name", "line_no", F.when(timed, first).alias("event"), F.when(timed, t_us).alias("t_us")
+    )
+
+
 def trace_line_quarantine(trace_lines: DataFrame) -> DataFrame:
     """Every line the strict reader rejects, with the first rule it breaks.
 
