@@ -2,8 +2,10 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tracecast.llm import chat, minhash, packing, passages, similar_texts, url_filter, warc
@@ -78,14 +80,46 @@ def test_large_buckets_are_compared_in_blocks(docs, monkeypatch):
 
 
 def test_recurring_passages_are_found_and_cut(docs):
-    shared = near_copies(5, n_groups=1, size=3, n_words=60)
-    rows = [(i, f"own line {i}\n{text}") for i, text in enumerate(shared)] + [(9, "own line 9"), (10, None), (11, "")]
+    """Shared passages stand inside longer lines or run over short ones; some copies have a changed word."""
+    pick = random.Random(6)
+    words = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    broken = lambda some: "".join(w + pick.choice([" ", " ", " ", "\n", "\t", ", "]) for w in some)
+    shared, notice = [words(60) for _ in range(25)], words(15)
+    rows, passage_of = [], {}
+    for i in range(100):
+        passage = list(shared[i % 25]) if i < 75 else []
+        if 50 <= i < 75:
+            passage[30] = "changed"
+        rows.append((i, broken(words(pick.randrange(60))) + broken(notice) + broken(passage) + broken(words(40))))
+        passage_of[i] = passage
+    rows += [(200, None), (201, ""), (202, "é"), (None, rows[0][1])]
     table = docs(rows)
-    found = passages.repeated_passages(table, "doc_id")
-    same = brute_classes(dict(enumerate(shared)))
-    assert {r.doc_id: r.class_key for r in found.collect()} == {i: c for i, c in same.items() if list(same.values()).count(c) > 1}
-    left = {r.doc_id: r.text for r in passages.remove_passages(table, "doc_id", found).collect()}
-    assert left[0] == rows[0][1] and left[9] == "own line 9" and left[10] is None
+    found = passages.repeated_passages(table, "doc_id").collect()
+    assert {r.doc_id for r in found} <= set(range(75)) and len({r.doc_id for r in found}) >= 0.9 * 75
+    text = dict(rows)
+    for row in found:
+        span = re.findall(r"\w+", text[row.doc_id].encode()[row.start : row.end].decode())
+        others = set(span) - {*passage_of[row.doc_id], *notice}  # a similar paragraph may begin or end with another word
+        assert len(span) == row.n_words and len(others) <= 4 and row.first_key % 25 == row.doc_id % 25
+        assert row.removed == (row.first_key != row.doc_id) and row.n_places >= 2
+    cut = {r.doc_id: r for r in passages.remove_passages(table, "doc_id", passages.repeated_passages(table, "doc_id")).collect()}
+    gone = {r.doc_id for r in found if r.removed}
+    assert len(cut) == len(rows) and all((cut[i].text == text[i]) == (i not in gone) for i in text)
+    lost = {i: set(re.findall(r"\w+", text[i])) - set(re.findall(r"\w+", cut[i].text)) for i in gone}
+    assert all(len(words - {*passage_of[i], *notice}) <= 4 for i, words in lost.items())
+
+
+def test_similar_paragraphs_are_linked(spark):
+    """Pairs by bands against all pairs, on sets of made-up shingles with a few changed."""
+    pick, rows = random.Random(8), []
+    for group in range(60):
+        first = [pick.randrange(1 << 32) for _ in range(20)]
+        for other in range(2):
+            own = first[: 20 - other * (group % 6)] + [pick.randrange(1 << 32) for _ in range(other * (group % 6))]
+            rows.append((len(rows), bytearray(np.array(own, dtype=np.uint32).tobytes())))
+    found = {tuple(r) for r in passages.link_paragraphs(spark.createDataFrame(rows, "content long, shingles binary")).collect()}
+    similar = {(2 * g, 2 * g + 1) for g in range(60) if (20 - g % 6) / (20 + g % 6) >= 0.8}
+    assert found <= similar and len(found) >= 0.9 * len(similar)
 
 
 def test_combinations_are_the_fullest():
