@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracecast.llm.decontaminate import find_test_passages
+from tracecast.llm.decontaminate import cut_passages, find_test_passages
 from tracecast.llm.language import UNDETERMINED, identify_languages, train_language_model
 from tracecast.llm.lines import remove_shared_lines
 from tracecast.llm.packing import pack_documents
@@ -21,9 +21,14 @@ from tracecast.session import materialize, read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in which a language can be told; those that are null or have no letter go."""
+    """Documents in one of the languages that the labelled ones have.
+
+    Those go that are null or have no letter, and those whose letters are no likelier in any
+    of these languages than by chance.
+    """
     model = train_language_model(docs.select("lang", "text"))
-    return identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    told = (F.col("lang_pred") != UNDETERMINED) & (F.col("gain") > 0)
+    return identify_languages(docs, model).where(told).select(*docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,8 +47,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def without_test_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that aren't contaminated with benchmark text."""
-    return find_test_passages(docs, read_table(spark, tables, "benchmark")).where(~F.col("contaminated")).select(*docs.columns)
+    """Documents that aren't contaminated with benchmark text, without the few passages that they do hold.
+
+    ``n_chars`` is counted anew.
+    """
+    clean = cut_passages(find_test_passages(docs, read_table(spark, tables, "benchmark")).where(~F.col("contaminated")))
+    return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -90,7 +90,7 @@ def test_recurring_passages_are_found_and_cut(docs):
         passage = list(shared[i % 25]) if i < 75 else []
         if 50 <= i < 75:
             passage[30] = "changed"
-        rows.append((i, broken(words(pick.randrange(60))) + broken(notice) + broken(passage) + broken(words(40))))
+        rows.append((i, broken(notice) + broken(words(25)) + broken(passage) + broken(words(40))))
         passage_of[i] = passage
     rows += [(200, None), (201, ""), (202, "é"), (None, rows[0][1])]
     table = docs(rows)

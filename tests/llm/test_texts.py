@@ -115,7 +115,36 @@ def test_shared_lines_go_and_copies_stay_whole(spark):
     copy = "the same long text stands on every site of them all"
     rows = [(i, t, f"s{i}") for i, t in enumerate(own)] + [(100 + i, copy, f"s{i}") for i in range(12)] + [(200, None, None), (201, "", "s1")]
     table = spark.createDataFrame(rows, "doc_id long, text string, site string")
-    found = {r.doc_id: r for r in lines.remove_shared_lines(table, "site", min_sites=12).collect()}
+    found = {r.doc_id: r for r in lines.remove_shared_lines(table, "site", min_sites=12, min_words=3).collect()}
     assert found[3].text == "page 3 says something of its own\nok" and found[3].n_removed == 1
     assert found[105].text == copy and found[200].text is None and found[201].text == "" and len(found) == len(rows)
-    assert lines.remove_shared_lines(table, "site", min_sites=13).where("n_removed > 0").count() == 0
+    assert lines.remove_shared_lines(table, "site", min_sites=13, min_words=3).where("n_removed > 0").count() == 0
+
+
+def test_short_pages_lose_shared_lines_too(spark):
+    """Columns may have any name, and near copies of a spread document keep their lines."""
+    notice, story = "All rights are reserved here by us", ["long lines tell", "a story that", "many sites copy", "word for word"]
+    rows = [(i, f"page {i} says quite a lot of things of its own, and more\n{notice}\nMenu", f"s{i}") for i in range(12)]
+    rows += [(50, f"Menu\n{notice}\nhi", "s1")] * 2 + [(100 + i, "\n".join([*story, f"seen by {i}"]), f"s{i}") for i in range(12)]
+    table = spark.createDataFrame([(*row, 1, "x", 0) for row in rows], "doc_id long, text string, site string, places int, `row key` string, n_removed int")
+    found = lines.remove_shared_lines(table, "site").collect()
+    assert len(found) == len(rows) and [(r.text, r.n_removed, r.places, r["row key"]) for r in found if r.doc_id == 50] == [("hi", 2, 1, "x")] * 2
+    left = {r.doc_id: r.text for r in found}
+    assert left[3] == "page 3 says quite a lot of things of its own, and more" and left[105] == "\n".join([*story, "seen by 5"])
+
+
+def test_cut_passages(spark):
+    rows = [("a benchmark b", [(2, 11)]), ("éé x yy", [(0, 2), (5, 7)]), ("all", []), (None, [])]
+    table = spark.createDataFrame(rows, "text string, spans array<struct<start: long, end: long>>")
+    assert [r.text for r in decontaminate.cut_passages(table).collect()] == ["a \n b", "\n x \n", "all", None]
+
+
+def test_unknown_languages_gain_nothing(spark):
+    pick = random.Random(4)
+    made = lambda letters, n: " ".join("".join(pick.choices(letters, k=5)) for _ in range(n))
+    known = [("xx", made("abcde", 200)) for _ in range(20)] + [("yy", made("fghij", 200)) for _ in range(20)]
+    model = language.train_language_model(spark.createDataFrame(known, "lang string, text string"))
+    texts = [made("abcde", 30), made("fghij", 4), made("привет", 30), made("uvwxz", 30), "12", None]
+    found = language.identify_languages(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string"), model)
+    gain = [r.gain for r in found.orderBy("n").collect()]
+    assert min(gain[:2]) > 0 > max(gain[2:4]) and gain[4:] == [0.0, 0.0]

@@ -17,6 +17,13 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has such a column."""
+    while name in rows.columns:
+        name += "_"
+    return name
+
+
 def map_rows(source: DataFrame, kept: list[str], added: dict[str, str], run: Callable[[Iterator[pa.RecordBatch]], Iterator[list[pa.Array]]]) -> DataFrame:
     """``mapInArrow`` for any column names: ``run`` yields the ``kept`` and ``added`` columns of some rows.
 

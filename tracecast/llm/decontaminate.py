@@ -208,3 +208,14 @@ def find_test_passages(
     n_hit = F.aggregate("_found.words", F.lit(0).cast("long"), lambda n, w: n + w["last"] - w["first"] + 1)
     out = rows.withColumns({"n_words": F.col("_found.n_words"), "n_hit": n_hit, "items": F.col("_found.items"), "spans": F.col("_found.spans")})
     return out.drop("_found").withColumn("contaminated", (F.col("n_hit") > 0) & (MIN_SHARE * F.col("n_hit") >= F.col("n_words")))
+
+
+def cut_passages(found: DataFrame) -> DataFrame:
+    """Rows of :func:`find_test_passages` with the ``spans`` cut out of their ``text``.
+
+    A line end takes a passage's place, so that the words around it don't become neighbours.
+    """
+    kept = """transform(sequence(0, size(spans)), i -> substring(text,
+        if(i = 0, 0, spans[greatest(i - 1, 0)].end) + 1,
+        if(i = size(spans), length(text), spans[least(i, size(spans) - 1)].start) - if(i = 0, 0, spans[greatest(i - 1, 0)].end)))"""
+    return found.withColumn("text", F.when(F.size("spans") > 0, F.array_join(F.expr(kept), "\n")).otherwise(F.col("text")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecast.llm.columns import add_columns
-from tracecast.llm.ngrams import bucket_of, count_grams, log_shares
+from tracecast.llm.ngrams import BUCKETS, bucket_of, count_grams, log_shares
 from tracecast.llm.textscan import text_bytes, text_runs
 
 UNDETERMINED = "und"
@@ -102,9 +102,9 @@ def infer_shares(log_likelihood: np.ndarray, word_text: np.ndarray, penalty: flo
     return share
 
 
-def _predict(column: pa.Array, model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each text's main language (-1: none) and its share of the words."""
-    best, score = np.full(len(column), -1), np.zeros(len(column))
+def _predict(column: pa.Array, model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each text's main language (-1: none), its share of the words and what it gains over chance."""
+    best, score, gain = np.full(len(column), -1), np.zeros(len(column)), np.zeros(len(column))
     data, bounds = text_bytes(column)
     for lo, hi in text_runs(bounds) if model.names else ():
         own = bounds[lo : hi + 1] - bounds[lo]
@@ -119,17 +119,22 @@ def _predict(column: pa.Array, model: LanguageModel, penalty: float) -> tuple[np
         np.cumsum(model.log_p[bucket], axis=0, out=sums[1:])
         text = np.searchsorted(own, start, side="right") - 1
         present, dense = np.unique(text, return_inverse=True)
-        share = infer_shares(sums[end] - sums[start], dense, penalty)
-        best[lo + present], score[lo + present] = share.argmax(axis=1), share.max(axis=1)
-    return best, score
+        words = sums[end] - sums[start]
+        share = infer_shares(words, dense, penalty)
+        main, first = share.argmax(axis=1), np.flatnonzero(np.diff(dense, prepend=-1))
+        best[lo + present], score[lo + present] = main, share.max(axis=1)
+        likelihood = np.add.reduceat(words, first, axis=0)[np.arange(len(main)), main]
+        gain[lo + present] = likelihood / np.add.reduceat(end - start, first) + np.log(BUCKETS)
+    return best, score, gain
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1.0, drop: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, from its whole ``text`` alone.
+    """Add ``lang_pred``, ``score`` and ``gain`` to every row, from its whole ``text`` alone.
 
     ``lang_pred`` is the language with the largest share of the text's words and
-    ``score`` that share.  A text that is null or has no letter is ``und`` with score
-    0, and so is every text if the model has learned no language.  Equal shares go to
+    ``score`` that share.  ``gain`` says how much likelier the text's n-grams are in that
+    language than if all were equally likely (mean log ratio); below 0 it fits none.  A text that is null or has no letter is ``und`` with score
+    and gain 0, and so is every text if the model has learned no language.  Equal shares go to
     the first language by name.  Columns with the names of the added ones are
     replaced, those in ``drop`` left out; all others and all repeated rows stay.
     """
@@ -138,9 +143,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
         text = batch.column("text")
-        best, score = _predict(text, model, penalty)
+        best, score, gain = _predict(text, model, penalty)
         lettered = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         best = np.where(lettered & (best >= 0), best, none)
-        return [names.take(pa.array(best)), pa.array(np.where(best < none, np.clip(score, 0, 1), 0.0))]
+        return [names.take(pa.array(best)), pa.array(np.where(best < none, np.clip(score, 0, 1), 0.0)), pa.array(np.where(best < none, gain, 0.0))]
 
-    return add_columns(docs, {"lang_pred": "string", "score": "double"}, lambda: predict, drop)
+    return add_columns(docs, {"lang_pred": "string", "score": "double", "gain": "double"}, lambda: predict, drop)
