@@ -84,7 +84,7 @@ def test_recurring_passages_are_found_and_cut(docs):
     pick = random.Random(6)
     words = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
     broken = lambda some: "".join(w + pick.choice([" ", " ", " ", "\n", "\t", ", "]) for w in some)
-    shared, notice = [words(60) for _ in range(25)], words(15)
+    shared, notice = [words(75) for _ in range(25)], words(11)
     rows, passage_of = [], {}
     for i in range(100):
         passage = list(shared[i % 25]) if i < 75 else []

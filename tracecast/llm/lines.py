@@ -90,5 +90,6 @@ def remove_shared_lines(docs: DataFrame, site: str, min_sites: int = MIN_SITES,
 
         return remove
 
-    out = add_columns(keyed.join(found, key, "left"), {cleaned: "string", "n_removed": "int"}, start, drop=(key, places, "text"))
+    # A sort-merge join by hint: the plan, and with it the disk it needs, is the same at every size.
+    out = add_columns(keyed.join(found.hint("merge"), key, "left"), {cleaned: "string", "n_removed": "int"}, start, drop=(key, places, "text"))
     return out.withColumnRenamed(cleaned, "text").select(*[quoted(c) for c in rows.columns], "n_removed")
