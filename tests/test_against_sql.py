@@ -11,7 +11,7 @@ import pytest
 
 from oracle import assert_same, duck
 
-MODULES = ["measure", "training", "compare", "evaluate", "online", "models"]
+MODULES = ["measure", "training", "compare", "evaluate", "online", "models", "flows"]
 
 
 def pairs():

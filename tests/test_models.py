@@ -89,21 +89,56 @@ def test_training_rows_lie_the_same_however_they_came(spark):
     assert few == many and len(few) == 16
 
 
+def made_up_windows(runs=8, n=120):
+    """Made-up windows of wandering load, with a constant delay and loss without meaning."""
+    pick, rows = random.Random(4), []
+    for run_id in range(runs):
+        level = 50.0
+        for at in range(n):
+            level = min(110.0, max(10.0, level + pick.uniform(-18, 20)))
+            rows.append((run_id, at, float(at), 100, 90, 5, pick.uniform(0, 9), 0.02, level / 100, level))
+    return rows
+
+
+def test_backtest_scores_every_row_by_models_that_never_saw_its_run(spark, tmp_path):
+    from tracecast.plans.models import _run_folds, backtest_on_windows
+    from tracecast.sources.windows import WINDOW_SCHEMA
+
+    rows = made_up_windows()
+    windows = spark.createDataFrame(rows, WINDOW_SCHEMA)
+    folds = {r.run_id: r.fold for r in _run_folds(windows).collect()}
+    assert len(folds) == 8 and sorted(list(folds.values()).count(k) for k in range(5)) == [1, 1, 2, 2, 2]
+    found = {r.model: r for r in backtest_on_windows(windows, str(tmp_path / "out"), ["logistic_regression"]).collect()}
+    hot = [row[9] > 85 for row in rows]
+    pairs = [(hot[i], hot[i + 1]) for i in range(len(rows) - 1) if 2 <= rows[i][1] < 119]
+    same = found["persistence"]
+    assert set(found) == {"persistence", "logistic_regression"} and {r.n_rows for r in found.values()} == {8 * 117}
+    assert same.positives == sum(b for _, b in pairs) and same.accuracy == pytest.approx(sum(a == b for a, b in pairs) / len(pairs))
+    assert found["logistic_regression"].roc_auc >= 0.6
+    one = windows.where("run_id = 0").unionByName(windows.where("run_id = 0").withColumn("window_idx", F.col("window_idx") + 500))
+    assert backtest_on_windows(one, str(tmp_path / "one"), ["logistic_regression"]).count() == 0
+
+
+def test_link_settings_use_the_newest_window(spark, samples):
+    from tracecast.plans.models import link_settings
+    from tracecast.sources.windows import WINDOW_SCHEMA
+
+    train = samples.limit(2000)
+    model = ML.fit_model("logistic_regression", train, ML.scaler_stats(train))
+    rows = [(1, at, float(at), 10, 9, 1, 10.0, 0.05, at / 10, 10.0 * at) for at in (0, 1, 2, 4)]
+    rows += [(2, at, float(at), 10, 9, 1, 10.0, 0.05, 0.5, 50.0) for at in (0, 1)]
+    (got,) = link_settings(spark.createDataFrame(rows, WINDOW_SCHEMA), model).collect()
+    assert tuple(got)[:8] == (1, 4, 0.2, 0.05, 10.0, 20.0, 10.0, 10.0)
+    assert (got.action, got.delay_ms, got.bandwidth_mbps) == (("reroute", 50, 2.0) if got.probability > 0.5 else ("keep", 20, 2.0))
+
+
 def test_from_windows_to_graded_models(spark, tmp_path):
-    """Made-up windows with a constant delay: that feature is screened out and no model gets it."""
+    """The made-up delay is constant: that feature is screened out and no model gets it."""
     from tracecast.plans.models import grade_saved_models, train_on_windows
     from tracecast.sources.tables import read_features
     from tracecast.sources.windows import WINDOW_SCHEMA
 
-    pick = random.Random(4)
-
-    def run_windows(run_id, n, loss):
-        level = 50.0
-        for at in range(n):
-            level = min(110.0, max(10.0, level + pick.uniform(-18, 20)))
-            yield run_id, at, float(at), 100, 90, 5, loss(level), 0.02, level / 100, level
-
-    rows = [row for run_id in range(8) for row in run_windows(run_id, 120, lambda level: pick.uniform(0, 9))]
+    rows = made_up_windows()
     out = str(tmp_path / "out")
     found = {r.model: r for r in train_on_windows(spark.createDataFrame(rows, WINDOW_SCHEMA), out).collect()}
     kept = [f for f in ML.FEATURES if f != "delay_lag1"]

@@ -37,8 +37,8 @@ def unique_lines(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["file_name", "line_no"])
 
 
-def endpoint_events(trace: DataFrame) -> DataFrame:
-    """Keep end-to-end events only and name their kind.
+def endpoint_events(trace: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Keep end-to-end events only and name their kind; ``also`` names further trace columns to keep.
 
     ``sent``: ``+`` or ``s`` leaving the node of ``src_addr``; ``received``: ``r``
     arriving at the node of ``dst_addr``; ``dropped``: any ``d``.  Forwarding
@@ -53,7 +53,7 @@ def endpoint_events(trace: DataFrame) -> DataFrame:
     return (
         trace.withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
-        .select("file_name", "line_no", "run_id", "kind", "t_us", "packet_id", "size_bytes")
+        .select("file_name", "line_no", "run_id", "kind", "t_us", "packet_id", "size_bytes", *also)
     )
 
 

@@ -9,7 +9,7 @@ aggregation.  Ticks with no events still appear, filled from a per-run grid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracecast.functions.expr import count_when
@@ -182,18 +182,20 @@ def reroute_decisions(scores: DataFrame, threshold: float = LATCH_THRESHOLD) ->
     )
 
 
-def link_policy(scores: DataFrame, threshold: float = POLICY_THRESHOLD) -> DataFrame:
-    """Per distinct tick: reroute (50 ms primary delay) above the threshold, else keep (20 ms)."""
-    distinct = scores.select("run_id", "tick_us", "score").dropDuplicates(["run_id", "tick_us"])
-    high = F.col("score") > F.lit(float(threshold))
-    return distinct.select(
-        "run_id",
-        "tick_us",
-        "score",
+def link_setting(score: Column, threshold: float = POLICY_THRESHOLD) -> list[Column]:
+    """``action``, ``delay_ms`` and ``bandwidth_mbps`` of a primary link with this probability of congestion."""
+    high = score > F.lit(float(threshold))
+    return [
         F.when(high, F.lit("reroute")).otherwise(F.lit("keep")).alias("action"),
         F.when(high, F.lit(POLICY_DELAY_HIGH_MS)).otherwise(F.lit(POLICY_DELAY_LOW_MS)).cast("int").alias("delay_ms"),
         F.lit(POLICY_BANDWIDTH_MBPS).alias("bandwidth_mbps"),
-    )
+    ]
+
+
+def link_policy(scores: DataFrame, threshold: float = POLICY_THRESHOLD) -> DataFrame:
+    """Per distinct tick: reroute (50 ms primary delay) above the threshold, else keep (20 ms)."""
+    distinct = scores.select("run_id", "tick_us", "score").dropDuplicates(["run_id", "tick_us"])
+    return distinct.select("run_id", "tick_us", "score", *link_setting(F.col("score"), threshold))
 
 
 def audit_alarms(scores: DataFrame, seconds: DataFrame, threshold: float = LATCH_THRESHOLD) -> DataFrame:
@@ -233,20 +235,24 @@ def feature_drift(live: DataFrame, training: DataFrame) -> DataFrame:
     live rows all but ``train_mean`` is null.
     """
 
-    def long_form(rows: DataFrame) -> DataFrame:
-        return rows.select(*ONLINE_FEATURES).unpivot([], ONLINE_FEATURES, "feature", "value")
-
-    known = long_form(training).groupBy("feature").agg(
-        F.avg("value").alias("train_mean"),
-        F.when(F.min("value") == F.max("value"), 1.0).otherwise(F.stddev_pop("value")).alias("_spread"),
-        F.round(F.min("value"), 6).alias("_low"),
-        F.round(F.max("value"), 6).alias("_high"),
-    )
-    value = F.round("value", 6)
-    outside = ((value < F.col("_low")) | (value > F.col("_high"))).cast("double")
-    return (
-        known.join(long_form(live), "feature", "left")
-        .groupBy("feature", "train_mean", "_spread")
-        .agg(F.avg("value").alias("live_mean"), F.avg(outside).alias("outside_share"))
-        .select("feature", "train_mean", "live_mean", ((F.col("live_mean") - F.col("train_mean")) / F.col("_spread")).alias("shift"), "outside_share")
-    )
+    stats = {
+        "mean": F.avg,
+        "spread": lambda c: F.when(F.min(c) == F.max(c), 1.0).otherwise(F.stddev_pop(c)),
+        "low": lambda c: F.round(F.min(c), 6),
+        "high": lambda c: F.round(F.max(c), 6),
+    }
+    # Four numbers a feature: as literals they let one pass sum up all live rows in place.
+    known = training.agg(F.count("*").alias("n"), *[f(c).alias(f"{name}_{c}") for c in ONLINE_FEATURES for name, f in stats.items()]).first()
+
+    def drift(c: str):
+        mean, spread, low, high = (F.lit(known[f"{name}_{c}"]).cast("double") for name in stats)
+        value = F.round(c, 6)
+        return F.struct(
+            F.lit(c).alias("feature"),
+            mean.alias("train_mean"),
+            F.avg(c).alias("live_mean"),
+            ((F.avg(c) - mean) / spread).alias("shift"),
+            F.avg(((value < low) | (value > high)).cast("double")).alias("outside_share"),
+        )
+
+    return live.agg(F.array(*[drift(c) for c in ONLINE_FEATURES]).alias("features")).where(F.lit(known["n"] > 0)).select(F.inline("features"))

@@ -11,6 +11,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tracecast.operators import evaluation as EV
 from tracecast.operators import features as FT
 from tracecast.operators import models as ML
 from tracecast.operators import online as ON
+from tracecast.operators.ordering import with_positions
 from tracecast.plans.measure import all_windows
 from tracecast.plans.online import trailing_ticks
 from tracecast.plans.training import screen_and_store
@@ -222,6 +224,57 @@ def train_on_all_links_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return train_on_windows(all_windows(spark, tables_dir), out_dir or work_path(spark, "all_links"))
 
 
+UNSEEN_RUNS = "model string, n_rows bigint, positives bigint, accuracy double, precision double, recall double, f1 double, roc_auc double"
+
+
+def _run_folds(data: DataFrame) -> DataFrame:
+    """``run_id`` and ``fold``: the runs in hash order, dealt into parts of equal size."""
+    order = [F.xxhash64(F.lit(ML.SEED), "run_id"), F.col("run_id")]
+    numbered = with_positions(data.select("run_id").distinct(), [], order)
+    return numbered.select("run_id", F.pmod(F.col("_pos") - 1, F.lit(ML.FOLDS)).cast("int").alias("fold"))
+
+
+def backtest_on_windows(windows: DataFrame, out_dir: str, names: list[str] = MODEL_ORDER) -> DataFrame:
+    """Grade the classifiers on runs they never saw, next to the forecast that nothing changes.
+
+    The dataset is built, screened, gated and stored as in :func:`train_on_windows`.  Its runs
+    are dealt into five parts, and each part is scored by models that learned, scaling
+    included, from the other four.  ``persistence`` predicts that the next window is like
+    the current one.  No rows if the gate fails or there are fewer than two runs.
+    """
+    spark, windows = windows.sparkSession, materialize(windows, "windows")
+    stored = screen_and_store(materialize(FT.training_table(windows), "training_table"), out_dir)
+    if stored["status"].startswith("fail"):
+        return spark.createDataFrame([], UNSEEN_RUNS)
+    data = read_features(spark, os.path.join(out_dir, "dataset"))
+    features = feature_columns(data)
+    now = FT.label_windows(windows).select("run_id", "window_idx", F.col(FT.LABEL).cast("int").alias("now"))
+    folds = materialize(_run_folds(data), "run_folds")
+    n_folds = min(ML.FOLDS, folds.count())
+    if n_folds < 2:
+        return spark.createDataFrame([], UNSEEN_RUNS)
+    rows = materialize(data.join(folds, "run_id").join(now, ["run_id", "window_idx"]).withColumn("sample_id", F.xxhash64("run_id", "window_idx")), "folds")
+
+    def score_part(job: tuple[str, int]) -> DataFrame:
+        name, k = job
+        train = ML.spread_for_fit(rows.where(F.col("fold") != k))
+        model = ML.fit_model(name, train, ML.scaler_stats(train, features), features)
+        return materialize(_test_scores(model, rows.where(F.col("fold") == k), name), "unseen_scores")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        scores = list(pool.map(score_part, [(name, k) for name in names for k in range(n_folds)]))
+    same = rows.select(F.lit("persistence").alias("model"), F.col(ML.LABEL).cast("int").alias("label"), F.col("now").cast("double").alias("score"), F.col("now").alias("prediction"))
+    scored = reduce(DataFrame.unionByName, scores, same)
+    positives = scored.groupBy("model").agg(F.sum("label").alias("positives"))
+    board = EV.leaderboard(scored).withColumnRenamed("n", "n_rows").join(positives, "model")
+    return board.select("model", "n_rows", "positives", "accuracy", "precision", "recall", "f1", "roc_auc")
+
+
+def backtest_unseen_runs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well the classifiers forecast congestion on links that they never saw."""
+    return backtest_on_windows(all_windows(spark, tables_dir), out_dir or work_path(spark, "backtest"))
+
+
 def grade_saved_models(spark: SparkSession, folder: str, samples: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Grade every model saved in ``folder`` on the held-out part of ``samples``; nothing is fitted.
 
@@ -259,6 +312,30 @@ def score_with_saved_model_job(spark: SparkSession, tables_dir: str, out_dir: st
     return scored.select("sample_id", ML.LABEL, "prediction", "score")
 
 
+def link_settings(windows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each run's newest window with its features, the probability that the next one is congested, and what to do.
+
+    Every run counts, whether or not it was ever congested.  One whose newest window lacks a
+    feature, such as a run of two windows, has no row.
+    """
+    newest = F.max_by(F.struct("window_idx", *ML.FEATURES), "window_idx")
+    latest = FT.lag_features(windows).groupBy("run_id").agg(newest.alias("newest")).select("run_id", "newest.*").dropna()
+    scored = ML.score(model, latest).withColumnRenamed("score", "probability")
+    return scored.select("run_id", "window_idx", *ML.FEATURES, "probability", *ON.link_setting(F.col("probability")))
+
+
+def recommend_link_settings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recommend for every link how to set it for the next second.
+
+    The forest learns from ``congestion_samples``, is saved with its scaler and feature order,
+    and the loaded copy scores.  The settings are written to ``<out>/link_settings``.
+    """
+    out = out_dir or work_path(spark, "recommendations")
+    path = os.path.join(out, "link_settings")
+    write_table(link_settings(all_windows(spark, tables_dir), _forest(spark, tables_dir, out)), path, "parquet")
+    return spark.read.parquet(path)
+
+
 def online_scores_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay live scoring: the forest's probability per tick of every traced run.
 
