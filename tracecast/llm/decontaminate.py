@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracecast.llm.columns import add_columns, quoted
+from tracecast.llm.columns import add_columns, free_name, quoted
 from tracecast.llm.fm_index import FmIndex
 from tracecast.llm.textscan import alphanumeric_scanner, text_bytes, text_runs
 
@@ -180,6 +180,7 @@ def find_test_passages(
     """
     added = ["n_words", "n_hit", "items", "spans", "contaminated"]
     rows = docs.select(*[quoted(c) for c in docs.columns if c not in added])
+    found = free_name(rows, "_found")
 
     def searching(phrases: TestPhrases, again: bool):
         def start():
@@ -188,7 +189,7 @@ def find_test_passages(
             def search(batch: pa.RecordBatch) -> list[pa.Array]:
                 data, bounds = text_bytes(batch.column("text"))
                 shards = [
-                    _search_shard(data, bounds[lo : hi + 1], scanner, phrases, batch.column("_found")[lo:hi] if again else None)
+                    _search_shard(data, bounds[lo : hi + 1], scanner, phrases, batch.column(found)[lo:hi] if again else None)
                     for lo, hi in text_runs(bounds, SHARD_BYTES)
                 ]
                 return [pa.concat_arrays(shards) if shards else pa.array([], _FOUND_TYPE)]
@@ -202,12 +203,13 @@ def find_test_passages(
     while block is not None:
         following = next(blocks, None)
         again = n_done > 0
-        gone = (drop if following is None else ()) + (("_found",) if again else ())
-        rows = add_columns(rows, {"_found": _FOUND}, searching(test_phrases(block, window), again), gone)
+        gone = (drop if following is None else ()) + ((found,) if again else ())
+        rows = add_columns(rows, {found: _FOUND}, searching(test_phrases(block, window), again), gone)
         block, n_done = following, n_done + 1
-    n_hit = F.aggregate("_found.words", F.lit(0).cast("long"), lambda n, w: n + w["last"] - w["first"] + 1)
-    out = rows.withColumns({"n_words": F.col("_found.n_words"), "n_hit": n_hit, "items": F.col("_found.items"), "spans": F.col("_found.spans")})
-    return out.drop("_found").withColumn("contaminated", (F.col("n_hit") > 0) & (MIN_SHARE * F.col("n_hit") >= F.col("n_words")))
+    part = F.col(found)
+    n_hit = F.aggregate(part["words"], F.lit(0).cast("long"), lambda n, w: n + w["last"] - w["first"] + 1)
+    out = rows.withColumns({"n_words": part["n_words"], "n_hit": n_hit, "items": part["items"], "spans": part["spans"]})
+    return out.drop(found).withColumn("contaminated", (F.col("n_hit") > 0) & (MIN_SHARE * F.col("n_hit") >= F.col("n_words")))
 
 
 def cut_passages(found: DataFrame) -> DataFrame:

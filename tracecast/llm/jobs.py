@@ -22,6 +22,7 @@ from tracecast.session import materialize, read_table, work_path
 
 HOLD_OUT_PARTS, HELD_OUT_PART = 4, 2
 TRUSTED_ROWS = 20_000  # labelled documents that the quality model takes as its target, at most
+REVISIT_SLOTS = 16  # tasks that share the revisits of one archived response
 
 
 def tokenizer_path(name: str) -> str:
@@ -94,23 +95,21 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_table(spark, tables, "pages").select(F.col("page_id").alias("record_id"), "url", F.encode("html", "UTF-8").alias("payload"))
     folder = work_path(spark, "archives")
     write_warc(mark_revisits(pages), folder)
-    number = lambda name: F.regexp_extract(name, r"(\d+)>$", 1).try_cast("bigint")
+    number = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).try_cast("bigint")
     found = read_warc(spark, folder).select(
         number("record_id").alias("page_id"),
-        F.octet_length("payload").cast("bigint").alias("bytes"),
-        F.sha1("payload").alias("sha1"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
         "record_type",
         number("refers_to").alias("refers_to"),
     )
     found = materialize(found, "archived-pages")
-    originals = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("bytes").alias("_bytes"), F.col("sha1").alias("_sha1"))
-    return found.join(originals, "refers_to", "left").select(
-        "page_id",
-        F.coalesce("bytes", "_bytes").alias("payload_bytes"),
-        F.coalesce("sha1", "_sha1").alias("payload_digest"),
-        "record_type",
-        "refers_to",
-    )
+    # Only revisits are joined.  One response may have very many, so they are spread over slots.
+    revisits = found.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").withColumn("_slot", F.pmod(F.hash("page_id"), F.lit(REVISIT_SLOTS)))
+    originals = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    originals = originals.join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
+    originals = originals.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(REVISIT_SLOTS - 1))))
+    return found.where("record_type = 'response'").unionByName(revisits.join(originals, ["refers_to", "_slot"], "left").drop("_slot"))
 
 
 def documents_without_shared_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -182,7 +182,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     columns with the names of the added ones are replaced.  Rows must have columns
     that can be ordered, and be the same each time they are read.
     """
-    rows = pieces.select(*[quoted(c) for c in pieces.columns if c not in ("sequence_id", "offset")])
+    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    numbered = [c if c == "length" else f"c{i}" for i, c in enumerate(names)]
+    rows = pieces.select(*[quoted(c) for c in names]).toDF(*numbered)
     counts = {row["length"]: row["count"] for row in rows.groupBy("length").count().collect()}
     plan = sorted(plan_sequences(counts, capacity), key=lambda s: (s.length, s.first_rank))
     table = np.array([(s.length, s.first_rank, s.each, s.first_sequence, s.offset) for s in plan], dtype=np.int64).reshape(-1, 5)
@@ -199,7 +201,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
         return place
 
-    return add_columns(_ranked(rows), {"sequence_id": "bigint", "offset": "bigint"}, start, drop=("_rank",))
+    placed = add_columns(_ranked(rows), {"sequence_id": "bigint", "offset": "bigint"}, start, drop=("_rank",))
+    return placed.select(*numbered, "sequence_id", "offset").toDF(*names, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
