@@ -122,6 +122,32 @@ def test_similar_paragraphs_are_linked(spark):
     assert found <= similar and len(found) >= 0.9 * len(similar)
 
 
+def test_all_similar_paragraphs_are_connected(spark, monkeypatch):
+    """Classes by links against those by all pairs, for chains of made-up variants that share a common phrase."""
+    monkeypatch.setattr(passages, "BLOCK_PARAGRAPHS", 16)
+    pick = random.Random(9)
+    new = lambda n: [pick.randrange(1 << 32) for _ in range(n)]
+    phrase, sets = new(4), []
+    for size in (5, 9, 10, 15, 20, 31) * 4:
+        own = new(size - 4) + phrase
+        for _ in range(9):
+            sets.append(own[: len(own) - pick.randrange(2)] + new(pick.randrange(1 + size // 9)))
+            own = own[pick.randrange(1 + size // 9) :] + new(pick.randrange(1 + size // 9))
+    rows = [(i - 70, bytearray(np.array(s + s[:2], dtype=np.uint32).tobytes())) for i, s in enumerate(sets)]
+    links = {tuple(r) for r in passages.link_paragraphs(spark.createDataFrame(rows + rows[:40], "content long, shingles binary")).collect()}
+    sets = {i: set(s) for (i, _), s in zip(rows, sets)}
+    similar = {(i, j) for i in sets for j in sets if i < j and len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8}
+
+    def classes(pairs):
+        root = {i: i for i in sets}
+        for _ in sets:
+            for i, j in pairs:
+                root[i] = root[j] = min(root[i], root[j])
+        return root
+
+    assert links <= similar and len(similar) > 200 and classes(links) == classes(similar)
+
+
 def test_combinations_are_the_fullest():
     pick = random.Random(2)
     for _ in range(200):

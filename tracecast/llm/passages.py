@@ -3,8 +3,8 @@
 Texts are cut into paragraphs of some 9 to 30 words at places that the words themselves
 set, whatever the line breaks.  A passage that several documents share is cut alike in all
 of them, wherever it stands in their texts.  Equal paragraphs are grouped by their hash.
-Others are brought together by MinHash bands that are tuned for recall, compared exactly
-and clustered by connected components.  Neighbouring paragraphs that recur form a passage.
+Others are brought together by their rarest shingles, which finds every similar pair,
+compared exactly and clustered by connected components.  Neighbouring paragraphs that recur form a passage.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tracecast.llm.columns import add_columns, map_rows, quoted
 from tracecast.llm.components import connected_components
-from tracecast.llm.minhash import choose_bands
 from tracecast.llm.textscan import Words, alphanumeric_scanner, mix, powers, text_bytes, text_runs, window_hashes
 from tracecast.session import materialize
 
@@ -27,8 +26,8 @@ PLACE_WORDS = 3  # words that are compared
 MIN_WORDS = 12  # words of a passage that neighbouring paragraphs cover, at least
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-HASHES = 3
-RECALL = 0.99
+ROUNDING = 1e-6  # keeps shares of whole numbers from being rounded to the wrong side
+BLOCK_PARAGRAPHS = 4096  # paragraphs with a common shingle that are joined at once
 FILTER_WORDS = 1 << 20  # 64-bit words of the bit sets that name some contents to all tasks
 _BASE = 0xC2B2AE3D27D4EB4F
 
@@ -97,23 +96,63 @@ def paragraphs(docs: DataFrame, key: str) -> DataFrame:
     return map_rows(docs.select(quoted(key).alias("doc"), "text"), ["doc"], added, run)
 
 
-def _band_keys(found: DataFrame) -> DataFrame:
-    """``band`` and ``content`` of all paragraphs; copies in a batch of rows count once."""
-    bands, rows = choose_bands(THRESHOLD, RECALL, HASHES)
-    factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
+def _first_shingles(found: DataFrame) -> DataFrame:
+    """``shingle`` and ``content``: of every paragraph as many of its smallest shingles as it may lack in a similar one, and one more.
+
+    So two paragraphs that reach the threshold always have one of them in common.  Copies in
+    a batch of rows count once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             content, at = np.unique(batch.column("content").to_numpy(), return_index=True)
-            sets = batch.column("shingles").take(pa.array(at))
-            raw = np.frombuffer(b"".join(sets.to_pylist()), dtype=np.uint32).astype(np.uint64)
-            starts = np.concatenate([[0], np.cumsum([len(s) // 4 for s in sets.to_pylist()])])[:-1].astype(np.int64)
-            for band in range(bands if len(content) else 0):
-                least = [np.minimum.reduceat(mix(raw * f), starts) for f in factors[band * rows : (band + 1) * rows]]
-                keys = mix(np.add.reduce(least) + np.uint64(band))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(content)], names=["band", "content"])
+            sets = batch.column("shingles").take(pa.array(at)).to_pylist()
+            own = np.repeat(np.arange(len(sets), dtype=np.uint64), [len(s) // 4 for s in sets])
+            each = np.unique(own << np.uint64(32) | np.frombuffer(b"".join(sets), dtype=np.uint32))
+            own, shingle = (each >> np.uint64(32)).astype(np.int64), (each & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            sizes = np.bincount(own, minlength=len(sets))
+            place = np.arange(len(own)) - (np.cumsum(sizes) - sizes)[own]
+            first = place <= np.floor((1 - THRESHOLD) * sizes + ROUNDING)[own]
+            yield pa.RecordBatch.from_arrays([pa.array(shingle[first]), pa.array(content[own[first]])], names=["shingle", "content"])
+
+    return found.select("content", "shingles").mapInArrow(run, "shingle bigint, content bigint")
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of every paragraph: as many as it may lack in a similar one, and one more.
+
+    So similar paragraphs have one of them in common, while those that share a common phrase
+    and much else of their own don't meet.  Columns: ``shingle``, ``content``, ``size`` (shingles
+    of the paragraph), ``place`` (how many of them are rarer), ``blocks`` (in which the
+    paragraphs with this shingle are joined) and ``common``, which is equal for paragraphs that
+    differ only in shingles that no other one has.
+    """
 
-    return found.select("content", "shingles").mapInArrow(run, "band bigint, content bigint")
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            each = [np.unique(np.frombuffer(s, dtype=np.uint32)) for s in batch.column("shingles").to_pylist()]
+            sizes = np.array([len(s) for s in each], dtype=np.int64)
+            columns = [np.repeat(batch.column("content").to_numpy(), sizes), np.repeat(sizes, sizes), np.concatenate([np.zeros(0, np.uint32), *each]).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["content", "size", "shingle"])
+
+    rows = sets.select("content", "shingles").mapInArrow(spread, "content bigint, size bigint, shingle bigint")
+    shared = rows.withColumn("holders", F.count("*").over(Window.partitionBy("shingle"))).where("holders > 1")
+    own = Window.partitionBy("content")
+    # Shingles that no other paragraph has are the rarest of all; they take their places without being sent on.
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle")) - 1
+    common = F.struct(F.count("*").over(own), F.bit_xor(F.xxhash64("shingle")).over(own)).alias("common")
+    placed = shared.select("content", "size", "shingle", "holders", common, place.alias("place"))
+    shown = placed.where(F.col("place") <= F.floor((1 - THRESHOLD) * F.col("size") + ROUNDING))
+    return shown.withColumn("blocks", F.ceil(F.col("holders") / BLOCK_PARAGRAPHS).cast("int")).drop("holders")
+
+
+def _pairs(a: DataFrame, b: DataFrame, on: list[str], where: str = "true") -> DataFrame:
+    """Different paragraphs of ``a`` and ``b`` that may be similar by the places of their first common shingle."""
+    a, b = (rows.select(*on, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c not in on]) for rows, side in ((a, "a"), (b, "b")))
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    enough = left >= THRESHOLD / (1 + THRESHOLD) * (F.col("size_a") + F.col("size_b")) - ROUNDING
+    met = a.hint("merge").join(b, on).where(F.expr(where) & (F.col("content_a") != F.col("content_b")) & enough)
+    return met.select(F.least("content_a", "content_b").alias("a"), F.greatest("content_a", "content_b").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame) -> DataFrame:
@@ -163,19 +202,41 @@ def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def link_paragraphs(found: DataFrame) -> DataFrame:
-    """Pairs ``a`` and ``b`` of the contents of similar, not equal, paragraphs.
+    """Pairs ``a`` and ``b`` of the contents of similar, not equal, paragraphs, which connect all that are similar.
 
-    In every band a paragraph is compared with one other of its bucket, which differs from
-    band to band.  So a bucket costs work in proportion to its size, and variants of a
-    passage are tied together by several of them.
+    Paragraphs that share none of their first shingles with another can't be similar to any.
+    The others meet by their rarest shingles.  Of those that differ only in shingles that no
+    other paragraph has, like a notice with a name at its end, the one with the fewest of
+    these speaks for all: whatever is similar to another of them is similar to it too.
+
+    In each bucket all long ones are first compared with the speaker of most of them.  Then those that
+    are not connected yet are compared with all speakers.  So a large group of variants costs
+    links in proportion to its size, and yet no two similar paragraphs stay unconnected.
     """
-    bucket = Window.partitionBy("band").orderBy(F.xxhash64("band", "content"))
-    pairs = _band_keys(found).withColumn("a", F.first("content").over(bucket)).where("a <> content")
-    pairs = materialize(pairs.select(F.least("a", "content").alias("a"), F.greatest("a", "content").alias("b")).distinct(), "paragraph-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    bucket = Window.partitionBy("shingle").orderBy("content")
+    met = _first_shingles(found).withColumn("first", F.first("content").over(bucket)).where("first <> content")
+    wanted = materialize(met.select(F.explode(F.array("first", "content")).alias("content")).distinct(), "met-paragraphs")
     sets = materialize(_only(found.select("content", "shingles"), wanted).dropDuplicates(["content"]), "paragraph-sets")
-    a, b = (sets.select(F.col("content").alias(c), F.col("shingles").alias(f"shingles_{c}")) for c in "ab")
-    return _similar(pairs.join(a, "a").join(b, "b")).select("a", "b")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        a, b = (sets.select(F.col("content").alias(c), F.col("shingles").alias(f"shingles_{c}")) for c in "ab")
+        return materialize(_similar(pairs.join(a, "a").join(b, "b")).select("a", "b"), "paragraph-links")
+
+    rows = materialize(_rare_shingles(sets), "rare-shingles")
+    speaker = F.min(F.struct("size", "content", "place", "blocks")).alias("speaker")
+    speakers = materialize(rows.groupBy("shingle", "common").agg(speaker, F.count("*").alias("n")), "speakers")
+    # Short ones would tie longer paragraphs together and hide how much these have in common.
+    long = lambda size: F.col(size) >= MIN_WORDS - SHINGLE_WORDS + 1
+    leaders = speakers.where(long("speaker.size")).groupBy("shingle").agg(F.max(F.struct("n", "speaker"))["speaker"].alias("speaker"))
+    links = verified(_pairs(leaders.select("shingle", "speaker.*"), rows.where(long("size")), ["shingle"]))
+
+    roots = connected_components(links).toDF("content", "root")
+    known = lambda some: some.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
+    rooted = materialize(known(rows), "rooted-shingles")
+    mixed = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+    everywhere = known(speakers.select("shingle", "speaker.*").join(mixed, "shingle")).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = rooted.join(mixed, "shingle").withColumn("block", F.expr("pmod(hash(content), blocks)"))
+    return links.union(verified(_pairs(everywhere, dealt, ["shingle", "block"], "root_a <> root_b")))
 
 
 def repeated_passages(docs: DataFrame, key: str) -> DataFrame:
@@ -192,11 +253,20 @@ def repeated_passages(docs: DataFrame, key: str) -> DataFrame:
     a key have no rows.
     """
     found = materialize(paragraphs(docs.where(quoted(key).isNotNull()), key), "paragraphs")
-    roots = connected_components(link_paragraphs(found)).toDF("content", "class")
+    links = materialize(link_paragraphs(found), "paragraph-links")
+    roots = connected_components(links).toDF("content", "class")
     ends = roots.union(roots.select("class", "class")).distinct()
     copied = found.groupBy("content").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("content")
-    known = materialize(copied.join(ends, "content", "full").select("content", F.coalesce("class", "content").alias("class")), "recurring")
+    copied = copied.withColumn("copied", F.lit(True))
+    known = copied.join(ends, "content", "full").select("content", F.coalesce("class", "content").alias("class"), F.coalesce("copied", F.lit(False)).alias("copied"))
+    known = materialize(known, "recurring")
     placed = materialize(_only(found.drop("shingles"), known), "recurring-paragraphs")
+    # A paragraph shares no more words with a similar one than that one has.
+    like = links.union(links.select("b", "a")).toDF("content", "other")
+    others = placed.select(F.col("content").alias("other"), F.col("n_words").alias("other_words")).distinct()
+    shared = like.join(others, "other").groupBy("content").agg(F.max("other_words").alias("other_words"))
+    words = F.when(F.col("copied"), F.col("n_words")).otherwise(F.least("n_words", "other_words"))
+    placed = placed.join(shared, "content", "left").withColumn("shared_words", words)
     classes = placed.groupBy("class").agg(
         F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last_doc"), F.count("*").alias("n_places")
     )
@@ -208,11 +278,12 @@ def repeated_passages(docs: DataFrame, key: str) -> DataFrame:
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sum("n_words").alias("n_words"),
+        F.sum("shared_words").alias("shared_words"),
         F.max("n_places").alias("n_places"),
         F.min_by("first.doc", "start").alias("first_key"),
         F.first("removed").alias("removed"),
     )
-    return passages.where(F.col("n_words") >= MIN_WORDS).drop("passage").withColumnRenamed("doc", key)
+    return passages.where(F.col("shared_words") >= MIN_WORDS).drop("passage", "shared_words").withColumnRenamed("doc", key)
 
 
 def _cut(text: str | None, spans: list[dict] | None) -> str | None:
