@@ -264,3 +264,17 @@ def test_runs_with_other_events_only_are_summarised(spark):
     table = spark.createDataFrame([(3, "f", 1, "- 0.5 1 2 tcp 1000 --- 1 1.0 2.0 1 1")], "run_id long, file_name string, line_no long, line string")
     assert [tuple(r)[:4] for r in SM.run_summary(parse_trace_lines(table)).collect()] == [(3, 0, 0, 0)]
     assert [tuple(r)[:4] for r in SM.nominal_summary(parse_trace_lenient(table)).collect()] == [(3, 0, 0, 0)]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nominal_summary_counts_lines_once_without_sorting_them(spark):
+    # Made-up lines with numbers on both sides of a block, far apart, negative and repeated.
+    numbers = [0, 1, 63, 64, 65, -1, -64, -65, 2**62, 2**62 + 1]
+    rows = [(1, f, n, "+r-d"[n % 4] + " 1.0 0 1") for f in "ab" for n in numbers]
+    lines = spark.createDataFrame(rows * 3, "run_id bigint, file_name string, line_no bigint, line string")
+    nominal = SM.nominal_summary(parse_trace_lenient(lines, dedupe=False))
+    assert tuple(nominal.first())[:4] == (1, *[sum(r[3][0] == code for r in rows) for code in "+rd"])
+    assert "Sort" not in plan_of(nominal)

@@ -10,7 +10,7 @@ task before any shuffle, so its input need not be de-duplicated first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracecast.functions.expr import count_when, node_of, ratio, round_ratio, second_of
@@ -37,6 +37,22 @@ def unique_lines(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["file_name", "line_no"])
 
 
+# A 64-bit number records which of 2 ** 6 successive lines of a file are present.
+BLOCK_POWER = 6
+
+
+def count_lines(rows: DataFrame, keys: list[str], **kinds: Column) -> DataFrame:
+    """For each group of ``keys``, how many different trace lines are of each kind (a condition).
+
+    Copies of a line are identical, so they set the same bit of their block of lines and
+    count once.  One row per block is kept in memory and shuffled instead of one per line.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("line_no", F.lit(2**BLOCK_POWER)).cast("int"))
+    block = F.shiftright("line_no", BLOCK_POWER).alias("_block")
+    blocks = rows.groupBy(*keys, "file_name", block).agg(*[F.bit_or(F.when(kind, bit)).alias(name) for name, kind in kinds.items()])
+    return blocks.groupBy(*keys).agg(*[F.coalesce(F.sum(F.bit_count(name)), F.lit(0)).cast("bigint").alias(name) for name in kinds])
+
+
 def endpoint_events(trace: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Keep end-to-end events only and name their kind; ``also`` names further trace columns to keep.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracecast.functions.expr import count_when, ratio, round_ratio, second_of
-from tracecast.operators.measure import hop_events, unique_lines
+from tracecast.operators.measure import count_lines, hop_events
 
 # Assumptions of the count-only report: run length and packet size.
 NOMINAL_DURATION_S = 15
@@ -77,11 +77,7 @@ def nominal_summary(
     Works on the lenient read, so a line with an unreadable time still counts.
     """
     ev = F.col("event")
-    counts = unique_lines(lenient).groupBy("run_id").agg(
-        count_when(ev == "+").alias("sent"),
-        count_when(ev == "r").alias("received"),
-        count_when(ev == "d").alias("dropped"),
-    )
+    counts = count_lines(lenient, ["run_id"], sent=ev == "+", received=ev == "r", dropped=ev == "d")
     r = F.col("received")
     return counts.select(
         "run_id",
