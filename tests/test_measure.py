@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tracecast.operators import measure as MS
 from tracecast.operators import summary as SM
+from tracecast.plans.measure import tag_runs_capacity
 from tracecast.sources.trace import parse_trace_lenient, parse_trace_lines, read_trace_text, trace_line_quarantine
 
 # A made-up trace with one example of each edge case: a comment, a dequeue,
@@ -278,3 +279,12 @@ def test_nominal_summary_counts_lines_once_without_sorting_them(spark):
     nominal = SM.nominal_summary(parse_trace_lenient(lines, dedupe=False))
     assert tuple(nominal.first())[:4] == (1, *[sum(r[3][0] == code for r in rows) for code in "+rd"])
     assert "Sort" not in plan_of(nominal)
+
+
+def test_runs_are_counted_by_blocks_of_lines(spark):
+    line = "+ 1.0 0 1 cbr 1000 - 1 0.0 2.0 0 10"
+    lines = spark.range(3000).selectExpr("1L AS run_id", "'a' AS file_name", "id % 1000 AS line_no", f"'{line}' AS line")
+    runs = spark.createDataFrame([(1, 7, " A ")], "run_id bigint, capacity_bps bigint, scenario string")
+    tagged = tag_runs_capacity(parse_trace_lines(lines, dedupe=False), runs)
+    assert [tuple(r) for r in tagged.collect()] == [(1, 1000, 7, "a")]
+    assert "bit_or" in plan_of(tagged)

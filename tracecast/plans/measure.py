@@ -24,6 +24,7 @@ from tracecast.operators.measure import (
     DELAY_THRESHOLD_S,
     LOSS_THRESHOLD,
     UTIL_THRESHOLD,
+    count_lines,
     endpoint_events,
     hop_delays,
     label_congestion,
@@ -90,7 +91,7 @@ def tag_runs_capacity(trace: DataFrame, sim_runs: DataFrame) -> DataFrame:
     registered; a registered 0 stays 0.  Events are counted per run first, so the
     registry join sees one row per run.
     """
-    per_run = unique_lines(trace).groupBy("run_id").agg(F.count(F.lit(1)).alias("event_count"))
+    per_run = count_lines(trace, ["run_id"], event_count=F.lit(True))
     runs = sim_runs.select(
         "run_id",
         F.col("capacity_bps").alias("_cap"),
