@@ -120,3 +120,12 @@ def test_windows_without_rows_read_back_empty(spark, tmp_path):
 
     measure.store_windows(spark.createDataFrame([], measure.WINDOW_SCHEMA), str(tmp_path / "windows"))
     assert measure.read_windows(spark, str(tmp_path / "windows")).count() == 0
+
+
+def test_ticks_count_repeated_lines_once_without_sorting_them(spark):
+    rows = [(1, "a", n, "+", 2_000_000 + n * 1000) for n in range(200)]
+    events = spark.createDataFrame(rows * 2, "run_id bigint, file_name string, line_no bigint, event string, t_us bigint")
+    counts = ON.tick_counts(events)
+    # Tick 0 ends at 2.0 s, tick 1 at 2.2 s; ticks 2 and 3 look back to 1.9 s and 2.1 s.
+    assert {r.k: r.packets_sent for r in counts.collect()} == {0: 1, 1: 200, 2: 200, 3: 100}
+    assert "Sort" not in counts._jdf.queryExecution().executedPlan().toString()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracecast.functions.expr import count_when
+from tracecast.operators.measure import count_lines
 
 TICK_EVERY_US = 200_000
 TICK_WIDTH_US = 500_000
@@ -61,18 +61,19 @@ def _tick_index_range(t_us):
 
 
 def tick_counts(events: DataFrame) -> DataFrame:
-    """All-hop ``+``/``r``/``d`` counts per run and tick index, for ticks that saw an event."""
-    timed = events.where(F.col("t_us").isNotNull())
-    lo, hi = _tick_index_range(F.col("t_us"))
-    spread = timed.where(hi >= lo).select(
-        "run_id", "event", F.explode(F.sequence(lo, hi)).alias("k")
-    )
+    """All-hop ``+``/``r``/``d`` counts per run and tick index, for ticks that saw an event.
+
+    Copies of a trace line count once; without ``line_no`` every row is an event of its own.
+    Events that belong to the same ticks are counted together before they are copied to each.
+    """
+    if "line_no" not in events.columns:
+        events = events.select("*", F.lit("").alias("file_name"), F.monotonically_increasing_id().alias("line_no"))
     ev = F.col("event")
-    return spread.groupBy("run_id", "k").agg(
-        count_when(ev == "+").alias("packets_sent"),
-        count_when(ev == "r").alias("packets_received"),
-        count_when(ev == "d").alias("packets_dropped"),
-    )
+    lo, hi = _tick_index_range(F.col("t_us"))
+    timed = events.select("run_id", "file_name", "line_no", "event", lo.alias("first"), hi.alias("last")).where("last >= first")
+    counts = count_lines(timed, ["run_id", "first", "last"], packets_sent=ev == "+", packets_received=ev == "r", packets_dropped=ev == "d")
+    spread = counts.select("*", F.explode(F.sequence("first", "last")).alias("k"))
+    return spread.groupBy("run_id", "k").agg(*[F.sum(c).alias(c) for c in ("packets_sent", "packets_received", "packets_dropped")])
 
 
 def tick_grid(events: DataFrame) -> DataFrame:

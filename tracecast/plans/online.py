@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracecast.operators import online as ON
 from tracecast.plans import measure
-from tracecast.session import read_table, read_trace_lines
+from tracecast.session import materialize, read_table, read_trace_lines
 from tracecast.sources.trace import parse_trace_lenient
 
 
 def trailing_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ON.trailing_metrics(parse_trace_lenient(read_trace_lines(spark, tables_dir)))
+    return ON.trailing_metrics(parse_trace_lenient(read_trace_lines(spark, tables_dir), dedupe=False))
 
 
 def trailing_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def trailing_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def online_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ON.online_features(trailing_ticks(spark, tables_dir))
+    return ON.online_features(materialize(trailing_ticks(spark, tables_dir), "ticks"))
 
 
 def reroute_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
