@@ -88,3 +88,13 @@ def test_episodes_cross_the_ranges_they_are_counted_in(spark):
     schema = "run_id long, window_idx long, packets_dropped long, link_utilization double, packet_loss_rate double, avg_delay double, congestion int"
     found = sorted(tuple(r)[:5] for r in congestion_episodes(spark.createDataFrame(rows, schema)).collect())
     assert found == [(1, 4090, 4099, 10, 50), (1, 8191, 8192, 2, 10), (1, 9000, 9000, 1, 5), (2, 0, 0, 1, 1)]
+
+
+def test_lines_of_files_are_matched_where_they_are_read(spark, tmp_path):
+    for run in (1, 2):
+        (tmp_path / f"{run}.tr").write_text(event("+", 0, 0, 2, run) + "\n")
+    manifest = spark.createDataFrame([(str(tmp_path / "1.tr"), 7)], "path string, run_id long")
+    lines = read_runs(spark, str(tmp_path), manifest)
+    assert [(r.run_id, r.line) for r in lines.collect()] == [(7, event("+", 0, 0, 2, 1))]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -22,7 +22,7 @@ from tracecast.functions.expr import (
     token,
     tokens,
 )
-from tracecast.session import join_dimension
+from tracecast.session import join_dimension, materialize
 
 # Fewest tokens a full event line has; the 12th (packet id) is optional.
 MIN_FIELDS = 11
@@ -198,10 +198,16 @@ def read_runs(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFram
     ``manifest`` has ``path`` and ``run_id``, a row for each file; other files are left out.
     All files of a run form one trace.  Lines end with a line feed.  As in
     :func:`read_trace_text`, ``line_no`` only tells the lines of a scan apart.
+
+    Paths are compared once per file, not per line.  The matching files are stored, so Spark
+    knows how few they are and sends them to the lines instead of shuffling all lines by file.
     """
-    files = manifest.select(_plain_path(F.col("path")).alias("_path"), "run_id").distinct()
-    path = F.col("_metadata.file_path")
+    address = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))  # readers report addresses, with %20 for a blank
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listed = stored.select(address.alias("file_name"), _plain_path(decoded).alias("_path"))
+    wanted = manifest.select(_plain_path(F.col("path")).alias("_path"), "run_id").distinct()
+    files = materialize(listed.join(wanted, "_path").select("file_name", "run_id"), "run-files")
     lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
-    found = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))  # readers report addresses, with %20 for a blank
-    lines = lines.select(_plain_path(found).alias("_path"), path.alias("file_name"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
-    return join_dimension(lines, files, on=["_path"], how="inner").select("run_id", "file_name", "line_no", "line")
+    lines = lines.select(address.alias("file_name"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    return join_dimension(lines, files, on=["file_name"], how="inner").select("run_id", "file_name", "line_no", "line")
