@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tracecast.functions.expr import first_two_tokens
 from tracecast.operators import measure as MS
 from tracecast.operators import summary as SM
 from tracecast.plans.measure import tag_runs_capacity
@@ -41,6 +42,12 @@ def no_runs(spark):
     return spark.createDataFrame([], "run_id bigint, capacity_bps bigint")
 
 
+def test_only_the_first_two_tokens_are_split(spark):
+    lines = ["+ 0.1 0 1 cbr", " \t r\t2\r\n", "d", "  # 1.0 x", "", " \t"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "n int, line string").select("line", first_two_tokens(F.col("line")).alias("two"))
+    assert all(r.two == r.line.split()[:2] for r in rows.collect())
+
+
 def test_window_metrics_of_edge_trace(spark):
     trace = parse_trace_lines(lines_frame(spark, EDGE_TRACE))
     got = MS.label_congestion(MS.measure_windows(trace, no_runs(spark))).orderBy("window_idx").collect()

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # A token is a run of characters other than space, tab, CR or LF.
 TOKEN_PATTERN = r"[^ \t\r\n]+"
+# The start of a line up to the end of its second token, if it has one.
+FIRST_TWO_PATTERN = r"^[ \t\r\n]*[^ \t\r\n]+(?:[ \t\r\n]+[^ \t\r\n]+)?"
 # A time token is a plain decimal number such as ``1.25``, ``3`` or ``13.``.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # A size token is a plain integer.
@@ -24,6 +26,11 @@ def tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 0)
 
 
+def first_two_tokens(line: Column) -> Column:
+    """The first two of a line's :func:`tokens`, or the one or none that it has; what follows isn't split."""
+    return tokens(F.regexp_extract(line, FIRST_TWO_PATTERN, 0))
+
+
 def token(toks: Column, position: int) -> Column:
     """The 1-based ``position``-th token, or null when the line is shorter."""
     return F.get(toks, position - 1)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecast.functions.expr import (
+    first_two_tokens,
     is_decimal,
     is_integer,
     seconds_to_micros,
@@ -51,14 +52,14 @@ def unique_raw_lines(trace_lines: DataFrame) -> DataFrame:
     return trace_lines.dropDuplicates(["file_name", "line_no"])
 
 
-def _tokenised(lines: DataFrame) -> DataFrame:
-    """Lines with their token array ``_tok`` and token count ``_n``.
+def _tokenised(lines: DataFrame, split=tokens) -> DataFrame:
+    """Lines with their token array ``_tok`` and token count ``_n``, as ``split`` finds them.
 
     The tokens come out of a one-row generator.  Filters on them then stay
     above it, so the tokenising regex runs once per line instead of once per
     reference after predicate push-down inlines the expression.
     """
-    once = lines.select("*", F.explode(F.array(tokens(F.col("line")))).alias("_tok"))
+    once = lines.select("*", F.explode(F.array(split(F.col("line")))).alias("_tok"))
     return once.withColumn("_n", F.size("_tok"))
 
 
@@ -120,7 +121,7 @@ def parse_trace_lenient(trace_lines: DataFrame, dedupe: bool = True) -> DataFram
     lines still count as events.  Copies are removed from the raw lines first,
     as in :func:`parse_trace_lines`.
     """
-    t = _tokenised(unique_raw_lines(trace_lines) if dedupe else trace_lines)
+    t = _tokenised(unique_raw_lines(trace_lines) if dedupe else trace_lines, first_two_tokens)
     tok = F.col("_tok")
     kept = t.where((F.col("_n") >= 2) & ~token(tok, 1).startswith("#"))
     out = kept.select(
@@ -137,7 +138,7 @@ def timed_events(trace_lines: DataFrame) -> DataFrame:
     """Every line with its ``event`` code and ``t_us``, read leniently; both are null if it has no numeric time."""
     first, t_us = token(F.col("_tok"), 1), seconds_to_micros(token(F.col("_tok"), 2))
     timed = ~first.startswith("#") & t_us.isNotNull()
-    return _tokenised(trace_lines).select(
+    return _tokenised(trace_lines, first_two_tokens).select(
         "run_id", "file_name", "line_no", F.when(timed, first).alias("event"), F.when(timed, t_us).alias("t_us")
     )
 

@@ -68,7 +68,10 @@ def add_to_ranges(ranges: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray,
 
 
 def _count_new_lines(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the lines of one stretch of a file add to the ticks of its run."""
+    """What the lines of one stretch of a file add to the ticks of its run.
+
+    ``event`` is a code's place in ``EVENT_CODES``, from 1; 0 stands for all others.
+    """
     rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("line_no").sort_values("line_no")
     ranges = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64).reshape(-1, 2)
     fresh, ranges = add_to_ranges(ranges, rows["line_no"].to_numpy(dtype=np.int64))
@@ -82,7 +85,7 @@ def _count_new_lines(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     within = np.maximum(last - first + 1, 0)
     tick = np.repeat(first, within) + np.arange(within.sum()) - np.repeat(np.cumsum(within) - within, within)
     ticks, place = np.unique(tick, return_inverse=True)
-    counts = [np.bincount(place, weights=np.repeat(code == c, within), minlength=len(ticks)).astype(np.int64) for c in EVENT_CODES]
+    counts = [np.bincount(place, weights=np.repeat(code == c, within), minlength=len(ticks)).astype(np.int64) for c in range(1, len(EVENT_CODES) + 1)]
     run_id = int(events["run_id"].iloc[0])
     rows = [(run_id, CLOCK, 0, 0, 0, int(at.max())), *[(run_id, *row, None) for row in zip(ticks.tolist(), *[c.tolist() for c in counts])]]
     out = pd.DataFrame(rows, columns=["run_id", "k", "packets_sent", "packets_received", "packets_dropped", "max_t_us"])
@@ -96,7 +99,8 @@ def tick_parts(lines: DataFrame) -> DataFrame:
     package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    events = timed_events(lines).withColumn("stretch", F.floor(F.col("line_no") / F.lit(STRETCH_LINES)))
+    code = F.coalesce(F.array_position(F.array(*map(F.lit, EVENT_CODES)), F.col("event")), F.lit(0))
+    events = timed_events(lines).withColumns({"event": code, "stretch": F.floor(F.col("line_no") / F.lit(STRETCH_LINES))})
     return events.where("run_id is not null").groupBy("run_id", "file_name", "stretch").applyInPandasWithState(
         _count_new_lines, TICK_PARTS_SCHEMA, "ranges binary", "append", GroupStateTimeout.NoTimeout
     )
