@@ -42,6 +42,13 @@ def no_runs(spark):
     return spark.createDataFrame([], "run_id bigint, capacity_bps bigint")
 
 
+def test_chosen_events_are_those_of_the_whole_trace(spark):
+    lines = lines_frame(spark, [*EDGE_TRACE, *[f" \t{line}" for line in EDGE_TRACE], "rx 1.0 1 2 cbr 1 - 1 0.0 2.0 3 13", "", "  "])
+    for events in ("r", "+srd"):
+        chosen = sorted(map(tuple, parse_trace_lines(lines, events=events).collect()))
+        assert chosen and chosen == sorted(tuple(r) for r in parse_trace_lines(lines).collect() if r.event in tuple(events))
+
+
 def test_only_the_first_two_tokens_are_split(spark):
     lines = ["+ 0.1 0 1 cbr", " \t r\t2\r\n", "d", "  # 1.0 x", "", " \t"]
     rows = spark.createDataFrame(list(enumerate(lines)), "n int, line string").select("line", first_two_tokens(F.col("line")).alias("two"))

@@ -53,6 +53,10 @@ def count_lines(rows: DataFrame, keys: list[str], **kinds: Column) -> DataFrame:
     return blocks.groupBy(*keys).agg(*[F.coalesce(F.sum(F.bit_count(name)), F.lit(0)).cast("bigint").alias(name) for name in kinds])
 
 
+# Codes of the events that :func:`endpoint_events` looks at.
+ENDPOINT_CODES = "+srd"
+
+
 def endpoint_events(trace: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Keep end-to-end events only and name their kind; ``also`` names further trace columns to keep.
 

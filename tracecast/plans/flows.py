@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracecast.operators import flows as FL
+from tracecast.operators.measure import ENDPOINT_CODES
 from tracecast.operators.online import LATCH_THRESHOLD, reroute_decisions
 from tracecast.plans.measure import ENDPOINT_CTE, PARSED_CTE
 from tracecast.session import read_table, read_trace_lines
 from tracecast.sources.trace import parse_trace_lines
 
 
-def _trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_trace_lines(read_trace_lines(spark, tables_dir), dedupe=False)
+def _trace(spark: SparkSession, tables_dir: str, events: str = "") -> DataFrame:
+    return parse_trace_lines(read_trace_lines(spark, tables_dir), dedupe=False, events=events)
 
 
 def flow_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each traffic flow sent, resent, delivered and lost, and how well it ran."""
-    return FL.flow_report(_trace(spark, tables_dir))
+    return FL.flow_report(_trace(spark, tables_dir, ENDPOINT_CODES))
 
 
 def route_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which routes the delivered packets of each run took, to see whether traffic moved."""
-    return FL.route_usage(_trace(spark, tables_dir))
+    return FL.route_usage(_trace(spark, tables_dir, ENDPOINT_CODES))
 
 
 def queue_buildup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def queue_buildup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reroute_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loss, delay and throughput before and after each reroute, beside the baseline run."""
     decisions = reroute_decisions(read_table(spark, tables_dir, "tick_scores"))
-    return FL.reroute_effect(_trace(spark, tables_dir), read_table(spark, tables_dir, "run_pairs"), decisions)
+    return FL.reroute_effect(_trace(spark, tables_dir, ENDPOINT_CODES), read_table(spark, tables_dir, "run_pairs"), decisions)
 
 
 # --- Reference SQL (DuckDB dialect) ------------------------------------------

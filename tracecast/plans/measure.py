@@ -22,6 +22,7 @@ from tracecast.operators.links import congestion_episodes, link_report
 from tracecast.operators.measure import (
     DEFAULT_CAPACITY_BPS,
     DELAY_THRESHOLD_S,
+    ENDPOINT_CODES,
     LOSS_THRESHOLD,
     UTIL_THRESHOLD,
     count_lines,
@@ -46,9 +47,9 @@ from tracecast.sources.trace import (
 from tracecast.sources.windows import WINDOW_SCHEMA, read_windows, store_windows
 
 
-def _trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _trace(spark: SparkSession, tables_dir: str, events: str = "") -> DataFrame:
     """Parsed events, not yet de-duplicated: each operator filters, then de-duplicates."""
-    return parse_trace_lines(read_trace_lines(spark, tables_dir), dedupe=False)
+    return parse_trace_lines(read_trace_lines(spark, tables_dir), dedupe=False, events=events)
 
 
 def parse_trace_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def throughput_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measured_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window metrics of every traced run, not yet stored."""
-    return measure_windows(_trace(spark, tables_dir), read_table(spark, tables_dir, "sim_runs"))
+    return measure_windows(_trace(spark, tables_dir, ENDPOINT_CODES), read_table(spark, tables_dir, "sim_runs"))
 
 
 def measure_link_windows_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,7 +147,7 @@ def measure_link_windows_job(spark: SparkSession, tables_dir: str, out_dir: str
     """
     out = out_dir or os.path.join(checkpoint_root(spark), "tracecast", "link_windows", sha1(tables_dir.encode()).hexdigest())
     lines = read_trace_lines(spark, tables_dir)
-    windows = measure_windows(parse_trace_lines(lines, dedupe=False), read_table(spark, tables_dir, "sim_runs"))
+    windows = measure_windows(parse_trace_lines(lines, dedupe=False, events=ENDPOINT_CODES), read_table(spark, tables_dir, "sim_runs"))
     store_windows(windows, os.path.join(out, "windows"), everything=True)
     quarantine_counts(trace_line_quarantine(lines)).write.mode("overwrite").parquet(os.path.join(out, "skipped"))
     return read_windows(spark, os.path.join(out, "windows"))
@@ -159,7 +160,7 @@ def remeasure_runs(spark: SparkSession, tables_dir: str, run_ids: list[int], pat
     measurement finds none; all other runs keep theirs.
     """
     lines = read_trace_lines(spark, tables_dir).where(F.col("run_id").isin(run_ids))
-    windows = measure_windows(parse_trace_lines(lines, dedupe=False), read_table(spark, tables_dir, "sim_runs"))
+    windows = measure_windows(parse_trace_lines(lines, dedupe=False, events=ENDPOINT_CODES), read_table(spark, tables_dir, "sim_runs"))
     store_windows(windows, path, spark.createDataFrame([(i,) for i in run_ids], "run_id bigint"))
     return read_windows(spark, path)
 
@@ -174,7 +175,7 @@ def measure_trace_files(spark: SparkSession, folder: str, manifest: DataFrame, o
     out = out_dir or work_path(spark, "trace_files")
     lines = read_runs(spark, folder, manifest)
     capacities = manifest.groupBy("run_id").agg(F.max("capacity_bps").alias("capacity_bps"))
-    store_windows(measure_windows(parse_trace_lines(lines, dedupe=False), capacities, dedupe=False), os.path.join(out, "windows"), everything=True)
+    store_windows(measure_windows(parse_trace_lines(lines, dedupe=False, events=ENDPOINT_CODES), capacities, dedupe=False), os.path.join(out, "windows"), everything=True)
     quarantine_counts(trace_line_quarantine(lines)).write.mode("overwrite").parquet(os.path.join(out, "skipped"))
     return read_windows(spark, os.path.join(out, "windows"))
 

@@ -27,6 +27,8 @@ from tracecast.session import join_dimension, materialize
 
 # Fewest tokens a full event line has; the 12th (packet id) is optional.
 MIN_FIELDS = 11
+# Characters between tokens.
+BLANKS = " \t\r\n"
 
 TRACE_COLUMNS = [
     "run_id",
@@ -75,7 +77,7 @@ def _reject_reason(min_fields: int = MIN_FIELDS):
     )
 
 
-def parse_trace_lines(trace_lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_trace_lines(trace_lines: DataFrame, dedupe: bool = True, events: str = "") -> DataFrame:
     """Strictly parse trace text into typed events.
 
     Skips blank lines, ``#`` comments, lines under 11 tokens and lines whose time
@@ -87,10 +89,15 @@ def parse_trace_lines(trace_lines: DataFrame, dedupe: bool = True) -> DataFrame:
     typed ones, and the parsing runs after it, spread over all shuffle
     partitions rather than only over the scan's splits.  Operators that need a
     few event kinds parse with ``dedupe=False``, filter, and de-duplicate only
-    the rows they keep.
+    the rows they keep.  ``events`` names the one-letter codes that they need, such
+    as ``"+r"``: lines that begin otherwise are left out before they are split.
     """
+    if events:
+        trace_lines = trace_lines.where(F.ltrim("line", F.lit(BLANKS)).substr(1, 1).isin(*events))
     t = _tokenised(unique_raw_lines(trace_lines) if dedupe else trace_lines)
     tok = F.col("_tok")
+    if events:
+        t = t.where(token(tok, 1).isin(*events))
     parsed = t.where(_reject_reason().isNull()).select(
         "run_id",
         "file_name",
